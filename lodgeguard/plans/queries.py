@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeguard.operators import gaps, hotels as hotel_ops, reports, validation, weather
+from lodgeguard.plans.booking_job import run_booking_job
+from lodgeguard.plans.topic_dump import run_topic_dump
+from lodgeguard.session import new_work_dir
 from lodgeguard.sources.tables import TableSet
 from lodgeguard.sources.topics import decode_messages, topic_snapshot
 
@@ -197,3 +200,21 @@ def weather_payload_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_topic_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition offset range, message count, time range and tombstones of the weather topic."""
     return weather.weather_topic_offsets(load_weather(spark, data_dir))
+
+
+# Whole jobs -----------------------------------------------------------------
+
+def booking_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the booking job on the folder's tables into a fresh output folder; returns the written rows."""
+    tables = _tables(spark, data_dir)
+    output = f"{new_work_dir(spark, 'booking-job')}/valid_bookings"
+    result = run_booking_job(spark, tables.path("bookings"), tables.path("hotel_messages"), output,
+                             hotel_topic=HOTEL_TOPIC, bookings_format="parquet")
+    return result.written
+
+
+def weather_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weather dump into a fresh text folder; returns the exported values."""
+    tables = _tables(spark, data_dir)
+    output = f"{new_work_dir(spark, 'weather-dump')}/values"
+    return run_topic_dump(spark, tables.path("weather_messages"), output, topic=WEATHER_TOPIC)
