@@ -28,6 +28,26 @@ CHECK_IN = "srch_ci"
 BOOKING_ID = "id"
 
 
+def check_in_counts(bookings: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN,
+                    booking_id: str = BOOKING_ID) -> DataFrame:
+    """One row per distinct (hotel, check-in): ``first_id`` (smallest booking id) and ``bookings`` (rows).
+
+    A map-side-combined aggregate: a hotel holding many bookings is reduced to
+    one row per distinct check-in before anything is shuffled.
+    """
+    return (bookings
+            .groupBy(hotel_key, check_in)
+            .agg(F.min(booking_id).alias("first_id"), F.count(F.lit(1)).alias("bookings")))
+
+
+def steps_from_counts(counts: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN) -> DataFrame:
+    """Adds ``previous_check_in`` (the previous distinct check-in of the hotel) and ``idle_days``."""
+    order = Window.partitionBy(hotel_key).orderBy(F.col(check_in).asc_nulls_first())
+    return (counts
+            .withColumn("previous_check_in", F.lag(check_in).over(order))
+            .withColumn("idle_days", F.datediff(calendar_date(check_in), calendar_date("previous_check_in"))))
+
+
 def check_in_steps(bookings: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN,
                    booking_id: str = BOOKING_ID) -> DataFrame:
     """One row per distinct (hotel, check-in) with the previous distinct check-in and the gap.
@@ -36,13 +56,7 @@ def check_in_steps(bookings: DataFrame, hotel_key: str = HOTEL_KEY, check_in: st
     that check-in), ``bookings`` (rows with that check-in, copies counted),
     ``previous_check_in`` and ``idle_days``.  A null hotel forms its own group.
     """
-    steps = (bookings
-             .groupBy(hotel_key, check_in)
-             .agg(F.min(booking_id).alias("first_id"), F.count(F.lit(1)).alias("bookings")))
-    order = Window.partitionBy(hotel_key).orderBy(F.col(check_in).asc_nulls_first())
-    return (steps
-            .withColumn("previous_check_in", F.lag(check_in).over(order))
-            .withColumn("idle_days", F.datediff(calendar_date(check_in), calendar_date("previous_check_in"))))
+    return steps_from_counts(check_in_counts(bookings, hotel_key, check_in, booking_id), hotel_key, check_in)
 
 
 def gap_counts(steps: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN) -> DataFrame:

@@ -17,6 +17,8 @@ from lodgeguard.plans.topic_dump import run_topic_dump
 from lodgeguard.session import new_work_dir
 from lodgeguard.sources.tables import TableSet
 from lodgeguard.sources.topics import decode_messages, topic_snapshot
+from lodgeguard.streaming.booking_stream import BookingStream
+from lodgeguard.streaming.topic_streams import read_weather_dump, start_hotel_table_feed, start_weather_dump
 
 HOTEL_TOPIC = "hotels"
 WEATHER_TOPIC = "weather"
@@ -218,3 +220,37 @@ def weather_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _tables(spark, data_dir)
     output = f"{new_work_dir(spark, 'weather-dump')}/values"
     return run_topic_dump(spark, tables.path("weather_messages"), output, topic=WEATHER_TOPIC)
+
+
+# Streams --------------------------------------------------------------------
+
+def booking_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the bookings table fed as a file stream; returns the valid bookings once it is consumed."""
+    tables = _tables(spark, data_dir)
+    job = BookingStream(spark, new_work_dir(spark, "booking-stream"))
+    job.run_available(tables.stream("bookings"))
+    return job.valid_bookings(load_hotels(spark, data_dir), tables.bookings().schema)
+
+
+def country_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the city report over the bookings file stream; returns it once the stream is consumed."""
+    tables = _tables(spark, data_dir)
+    job = BookingStream(spark, new_work_dir(spark, "country-report-stream"))
+    job.run_available(tables.stream("bookings"))
+    return job.bookings_by_city(load_hotels(spark, data_dir))
+
+
+def hotel_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the hotel topic into an appended hotel table; returns the table once the topic is consumed."""
+    work = new_work_dir(spark, "hotel-table-feed")
+    start_hotel_table_feed(spark, data_dir, f"{work}/hotels", f"{work}/checkpoint", topic=HOTEL_TOPIC,
+                           path_glob="hotel_messages.parquet").awaitTermination()
+    return spark.read.parquet(f"{work}/hotels")
+
+
+def weather_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump the weather topic continuously; returns the dumped values once the topic is consumed."""
+    work = new_work_dir(spark, "weather-dump-stream")
+    start_weather_dump(spark, data_dir, f"{work}/values", f"{work}/checkpoint", topic=WEATHER_TOPIC,
+                       path_glob="weather_messages.parquet").awaitTermination()
+    return read_weather_dump(spark, f"{work}/values")

@@ -34,3 +34,11 @@ class TableSet:
 
     def weather_messages(self) -> DataFrame:
         return self.table("weather_messages")
+
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """Table ``name`` as a file stream: its files under ``root`` are read as they appear."""
+        reader = (self.spark.readStream.schema(self.table(name).schema)
+                  .option("pathGlobFilter", f"{name}.parquet"))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(self.root)

@@ -57,12 +57,14 @@ def topic_snapshot(spark: SparkSession, topic: str, source) -> DataFrame:
     return frame.where(F.col("topic") == F.lit(topic))
 
 
-def topic_stream(spark: SparkSession, topic: str, source, max_files_per_trigger: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, topic: str, source, max_files_per_trigger: int | None = None,
+                 path_glob: str | None = None) -> DataFrame:
     """``topic`` as a streaming DataFrame in the envelope schema.
 
     With a ``KafkaTopic`` the stream starts at the earliest retained offset and
     sets no per-trigger cap, so no message is skipped.  With a path, new
-    envelope files appearing under it are read as they arrive.
+    envelope files appearing under the folder are read as they arrive;
+    ``path_glob`` limits which file names count.
     """
     if isinstance(source, KafkaTopic):
         reader = (spark.readStream.format("kafka")
@@ -74,6 +76,8 @@ def topic_stream(spark: SparkSession, topic: str, source, max_files_per_trigger:
             reader = reader.option(key, value)
         return reader.load()
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    if path_glob:
+        reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source).where(F.col("topic") == F.lit(topic))
