@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgeguard.ml.flag_prediction import hotel_flag_prediction as predict_hotel_flags
 from lodgeguard.operators import gaps, hotels as hotel_ops, reports, validation, weather
 from lodgeguard.plans.booking_job import run_booking_job
 from lodgeguard.plans.topic_dump import run_topic_dump
@@ -172,6 +173,11 @@ def booking_date_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.booking_date_problems(load_bookings(spark, data_dir))
 
 
+def hotel_flag_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published hotel: predicted chance that validation flags it, learned from its early bookings."""
+    return predict_hotel_flags(load_bookings(spark, data_dir), load_hotels(spark, data_dir))
+
+
 # Topics ---------------------------------------------------------------------
 
 def hotel_payload_table(spark: SparkSession, data_dir: str) -> DataFrame:
