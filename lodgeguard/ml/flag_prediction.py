@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lodgeguard.functions.dates import calendar_date
 from lodgeguard.operators import gaps as gap_ops
 from lodgeguard.operators import validation
+from lodgeguard.session import checkpoint_root
 
 FEATURES = [
     "early_bookings",
@@ -88,7 +89,9 @@ def is_holdout(hotel_key: str = gap_ops.HOTEL_KEY, share: int = 5) -> F.Column:
 
 def hotel_flag_prediction(bookings: DataFrame, hotels: DataFrame, early: int = 5) -> DataFrame:
     """Score every hotel: label, predicted flag, probability of a flag, and whether it was held out."""
-    data = early_booking_features(bookings, hotels, early).withColumn("holdout", is_holdout())
+    checkpoint_root(bookings.sparkSession)
+    # One row per hotel, written once to the checkpoint folder: fitting and scoring read it three times.
+    data = early_booking_features(bookings, hotels, early).withColumn("holdout", is_holdout()).checkpoint()
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
