@@ -4,7 +4,7 @@ For every published hotel with bookings, the features describe only its first
 bookings in booking-time order (``date_time``, then id): how many there are,
 how their check-ins spread, lead time, stay length, party size, channel mix,
 and whether the early check-ins already show a gap in the band.  The label is
-the hotel's verdict from validation over all of its bookings.
+the hotel's outcome from validation over all of its bookings.
 
 A logistic regression is trained with Spark ML on the hotels whose id hashes
 into the training share and evaluated on the rest; every hotel is scored.

@@ -1,9 +1,9 @@
 """Booking validation fed by a stream of booking files.
 
-A later booking can change a hotel's verdict: it can open a gap in the band
+A later booking can change a hotel's outcome: it can open a gap in the band
 and flag a hotel whose earlier bookings were already accepted, or (by landing
 between two check-ins, or carrying a date that is not a date) close one.  So
-the stream keeps *what decides the verdict* rather than verdicts:
+the stream keeps *what decides the outcome* rather than outcomes:
 
 * every booking row is appended to a booking log through Spark's file sink
   (exactly once per row, whatever the restarts);
