@@ -44,3 +44,8 @@ def is_calendar_date(c: str | Column) -> Column:
 def check_in_year(c: str | Column) -> Column:
     """The year of the check-in as a nullable INT; null when it is not a date."""
     return F.year(calendar_date(c)).cast("int")
+
+
+def idle_days(check_in: str | Column, previous: str | Column) -> Column:
+    """Calendar days from ``previous`` to ``check_in``; null unless both are dates (may be negative)."""
+    return F.datediff(calendar_date(check_in), calendar_date(previous))

@@ -4,6 +4,7 @@ from lodgeguard.operators.gaps import (
     check_in_steps,
     gap_counts,
     in_band,
+    previous_check_in,
     with_check_in_gaps,
     with_check_in_gaps_plain,
     with_date_ordered_gaps,
@@ -15,6 +16,7 @@ from lodgeguard.operators.hotels import (
     hotel_rows,
     hotel_table,
     infer_payload_fields,
+    json_payload_table,
     repeated_hotel_records,
 )
 from lodgeguard.operators.validation import (
@@ -33,6 +35,7 @@ __all__ = [
     "check_in_steps",
     "gap_counts",
     "in_band",
+    "previous_check_in",
     "with_check_in_gaps",
     "with_check_in_gaps_plain",
     "with_date_ordered_gaps",
@@ -42,6 +45,7 @@ __all__ = [
     "hotel_rows",
     "hotel_table",
     "infer_payload_fields",
+    "json_payload_table",
     "repeated_hotel_records",
     "enrich_bookings",
     "enriched_bookings",

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeguard.functions.dates import calendar_date
+from lodgeguard.functions.dates import calendar_date, idle_days
 
 HOTEL_KEY = "hotel_id"
 CHECK_IN = "srch_ci"
@@ -45,7 +45,7 @@ def steps_from_counts(counts: DataFrame, hotel_key: str = HOTEL_KEY, check_in: s
     order = Window.partitionBy(hotel_key).orderBy(F.col(check_in).asc_nulls_first())
     return (counts
             .withColumn("previous_check_in", F.lag(check_in).over(order))
-            .withColumn("idle_days", F.datediff(calendar_date(check_in), calendar_date("previous_check_in"))))
+            .withColumn("idle_days", idle_days(check_in, "previous_check_in")))
 
 
 def check_in_steps(bookings: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN,
@@ -105,7 +105,13 @@ def with_check_in_gaps(bookings: DataFrame, steps: DataFrame | None = None, hote
             .withColumn("previous_check_in", previous)
             .where(~F.col(is_step))
             .select(*columns, "previous_check_in")
-            .withColumn("idle_days", F.datediff(calendar_date(check_in), calendar_date("previous_check_in"))))
+            .withColumn("idle_days", idle_days(check_in, "previous_check_in")))
+
+
+def previous_check_in(bookings: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN,
+                      booking_id: str = BOOKING_ID) -> DataFrame:
+    """Every booking row with the check-in of the row before it at the same hotel (null on the first)."""
+    return with_check_in_gaps(bookings, None, hotel_key, check_in, booking_id).drop("idle_days")
 
 
 def with_check_in_gaps_plain(bookings: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN,
@@ -118,7 +124,7 @@ def with_check_in_gaps_plain(bookings: DataFrame, hotel_key: str = HOTEL_KEY, ch
     order = Window.partitionBy(hotel_key).orderBy(F.col(check_in).asc_nulls_first(), F.col(booking_id))
     return (bookings
             .withColumn("previous_check_in", F.lag(check_in).over(order))
-            .withColumn("idle_days", F.datediff(calendar_date(check_in), calendar_date("previous_check_in"))))
+            .withColumn("idle_days", idle_days(check_in, "previous_check_in")))
 
 
 def with_date_ordered_gaps(bookings: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN,

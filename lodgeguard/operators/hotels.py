@@ -76,6 +76,21 @@ def hotel_rows(messages: DataFrame, fields: list[tuple[str, str]] | None = None,
             .select("Id", *[name for name, _ in fields], *keep))
 
 
+def json_payload_table(messages: DataFrame, fields: list[tuple[str, str]] | None = None, value: str = "value",
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per JSON object in the message values, with one column per payload field.
+
+    Without ``fields`` the field set and types are inferred from every payload
+    first (numbers with fractions read as doubles, integers as 64-bit, mixed or
+    nested values as text), the way a reader inferring JSON would.  A missing
+    field gives null.
+    """
+    if fields is None:
+        fields = sorted(infer_payload_fields(messages, value).items())
+    objects = payload_objects(messages, value, keep)
+    return objects.select(*keep, *[element_field("element", name, dtype).alias(name) for name, dtype in fields])
+
+
 def hotel_table(messages: DataFrame, infer: bool = True, value: str = "value") -> DataFrame:
     """The hotel dimension with the seven hotel fields, checking first that payloads carry an ``Id``.
 

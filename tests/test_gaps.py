@@ -75,3 +75,13 @@ def test_date_ordering_never_gives_negative_gaps(spark):
     assert sorted(r["idle_days"] for r in steps.collect() if r["idle_days"] is not None) == [1, 2]
     text_order = gaps.check_in_steps(books)
     assert min(r["idle_days"] for r in text_order.collect() if r["idle_days"] is not None) < 0
+
+
+def test_previous_check_in_and_idle_days_column(spark):
+    from lodgeguard.functions import idle_days
+
+    books = b.bookings(spark, [(1, "2021-03-01", None, 1), (2, "2021-03-04", None, 1), (3, "2021-02-30", None, 1)])
+    prev = {r["id"]: r["previous_check_in"] for r in gaps.previous_check_in(books).collect()}
+    assert prev == {3: None, 1: "2021-02-30", 2: "2021-03-01"}
+    days = books.select(idle_days("srch_ci", "srch_co").alias("d"), idle_days("srch_ci", "srch_ci").alias("z"))
+    assert [(r["d"], r["z"]) for r in days.collect()] == [(None, 0), (None, 0), (None, None)]

@@ -92,3 +92,13 @@ def test_offsets_summary(spark):
     msgs = b.messages(spark, ["a", None, "b"], topic="weather")
     row = weather.weather_topic_offsets(msgs).collect()[0]
     assert (row["message_count"], row["min_offset"], row["max_offset"], row["tombstone_count"]) == (3, 0, 2, 1)
+
+
+def test_payload_table_infers_fields_from_every_message(spark):
+    from lodgeguard.operators.hotels import json_payload_table
+
+    values = ['{"a":1,"b":"x"}', '{"a":2.5}', '{"c":[1,2]}', "junk", None]
+    rows = json_payload_table(b.messages(spark, values)).collect()
+    assert json_payload_table(b.messages(spark, values)).columns == ["a", "b", "c"]
+    assert sorted((r["a"], r["b"], r["c"]) for r in rows if r["a"] is not None) == [(1.0, "x", None), (2.5, None, None)]
+    assert any(r["c"] == "[1,2]" for r in rows)
