@@ -27,5 +27,5 @@ def test_query_equals_reference_sql(spark, data_root, name):
                                       ("booking_validation_stream", "valid_bookings"),
                                       ("country_report_stream", "bookings_by_city")])
 def test_jobs_equal_reference_sql(spark, data_root, name, sql):
-    folder = f"{data_root}/sf0.01"
-    assert compare.diff(getattr(queries, name)(spark, folder), folder, reference_sql(sql)) == ""
+    for folder in folders(data_root):
+        assert compare.diff(getattr(queries, name)(spark, folder), folder, reference_sql(sql)) == "", folder
