@@ -9,7 +9,7 @@ from lodgeguard.llm.line_dedup import repeated_lines, without_lines
 from lodgeguard.llm.mixing import materialised, mixed
 from lodgeguard.llm.ngram_join import similarity_classes
 from lodgeguard.llm.queries import label_quality
-from lodgeguard.llm.storage import stored
+from lodgeguard.llm.storage import broadcast_if_small, stored
 from lodgeguard.llm.toxicity import train_on_labels, without_toxic
 from lodgeguard.sources.tables import TableSet
 
@@ -27,7 +27,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
     kept = similarity_classes(docs, width=5, percent=80).where("component_id = doc_id").select("doc_id")
-    return docs.join(stored(kept, "kept"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(broadcast_if_small(stored(kept, "kept")), "doc_id", "left_semi").select(docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

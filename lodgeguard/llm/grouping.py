@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from lodgeguard.llm.storage import stored
+from lodgeguard.llm.storage import broadcast_if_small, stored
 
 # Members of one block of a group, on average.
 BLOCK = 64
@@ -44,7 +44,7 @@ def links_in_groups(signed: DataFrame, values: Callable[[DataFrame], DataFrame],
                      .select("id", F.min("id").over(sharing).alias("centre"), F.max("id").over(sharing).alias("last"))
                      .where("centre < last").select("centre", "id").distinct(), "groups")
     sizes = stored(grouped.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks")), "sizes")
-    held = stored(values(grouped.select("id").distinct()), "values")
+    held = stored(values(broadcast_if_small(stored(grouped.select("id").distinct(), "members"))), "values")
     blocks = stored(grouped.join(sizes, "centre").join(held, "id")
                     .groupBy("centre", "n_blocks", F.pmod(F.xxhash64("id"), "n_blocks").alias("block"))
                     .agg(F.collect_list(F.struct("id", "value")).alias("members")), "blocks")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lodgeguard.llm.components import connected_components
 from lodgeguard.llm.grouping import Links, Members, forest, links_in_groups
 from lodgeguard.llm.hashing import mix
-from lodgeguard.llm.storage import stored
+from lodgeguard.llm.storage import broadcast_if_small, stored
 from lodgeguard.llm.suffix_dedup import RangeHashes
 
 _BYTE_BITS = [1 << i for i in range(64)]
@@ -147,7 +147,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def texts(ids: DataFrame) -> DataFrame:
         wanted = (unique.join(ids.withColumnRenamed("id", "print"), "print", "left_semi")
                   .groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("at.line", "print")).alias("wanted")))
-        return _line_texts(docs.join(stored(wanted, "wanted"), "id"))
+        return _line_texts(docs.join(broadcast_if_small(stored(wanted, "wanted")), "id"))
     links = links_in_groups(firsts, texts, lambda left, right: _near_lines(left, right, max_edits))
     classes = connected_components(links).select(F.col("node").alias("print"), "component")
 
@@ -159,13 +159,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = (lines.select("id", "line", "print", "n_bytes").join(marked, "print").where(F.struct("id", "line") != F.col("first"))
                 .groupBy("id").agg(F.sum("n_bytes").alias("n_repeated"), F.sort_array(F.collect_list("line")).alias("lines")))
     sizes = docs.select("id", F.length("text").alias("size"))
-    return (sizes.join(stored(repeated, "repeated"), "id").where(F.col("n_repeated") <= max_share * F.col("size"))
+    return (sizes.join(broadcast_if_small(stored(repeated, "repeated")), "id").where(F.col("n_repeated") <= max_share * F.col("size"))
             .select(F.col("id").alias(id_col), "n_repeated", "lines"))
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the given lines removed from their texts; all rows and columns stay."""
-    gone = repeated.select(F.col(id_col).alias("__id"), F.col("lines").alias("__lines"))
+    """``docs`` with the given lines (a stored table) removed from their texts; all rows and columns stay."""
+    gone = broadcast_if_small(repeated).select(F.col(id_col).alias("__id"), F.col("lines").alias("__lines"))
     kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__lines", i))
     return (docs.join(gone, docs[id_col] == gone["__id"], "left")
             .withColumn(text_col, F.when(F.col("__lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))

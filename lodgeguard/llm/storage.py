@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from lodgeguard.session import new_work_dir
 
+# Largest table that is sent to every executor, measured as text.
+BROADCAST_BYTES = 32 * 2**20
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
@@ -16,3 +19,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if its measured size allows it.
+
+    A join with whole texts then reads them where they are.  Beyond ``BROADCAST_BYTES`` the join
+    is an ordinary shuffle.  Pass stored tables: measuring reads all rows.
+    """
+    size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df

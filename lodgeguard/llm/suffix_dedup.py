@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lodgeguard.llm.hashing import mix
-from lodgeguard.llm.storage import stored
+from lodgeguard.llm.storage import broadcast_if_small, stored
 
 # Bytes at the beginning of a suffix that decide where it is filed.
 HEAD = 48
@@ -148,7 +148,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     runs = (found.distinct().withColumn("n", F.count("*").over(copies))
             .withColumn("first", F.row_number().over(copies.orderBy("id", "start")) == 1)
             .groupBy("id").agg(F.collect_list(F.struct("start", "end", (F.col("n") > 1).alias("sure"), F.col("first").alias("open"))).alias("runs")))
-    suspects = stored(docs.join(stored(runs, "runs"), "id"), "suspects")
+    suspects = stored(docs.join(broadcast_if_small(stored(runs, "runs")), "id"), "suspects")
 
     equal = Window.partitionBy("hash")
     strings = (_string_hashes(suspects, length).withColumn("n", F.count("*").over(equal)).where("n > 1")
