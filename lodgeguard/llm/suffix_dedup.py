@@ -143,10 +143,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for number in range(batches):
         shared = levels.add(entries.where(F.pmod(F.xxhash64("id"), F.lit(batches)) == number))
         found = shared if found is None else found.union(shared)
-    # A run that occurs twice is repeated throughout.  One copy of it stays open for comparison with others.
-    copies = Window.partitionBy("head", "run")
+    # A run that occurs twice is repeated throughout.  Runs that occur once are compared string by
+    # string, with each other and with one copy of the repeated runs under the same head.
+    head, copies = Window.partitionBy("head"), Window.partitionBy("head", "run")
     runs = (found.distinct().withColumn("n", F.count("*").over(copies))
             .withColumn("first", F.row_number().over(copies.orderBy("id", "start")) == 1)
+            .withColumn("first", F.col("first") & (F.min("n").over(head) == 1))
             .groupBy("id").agg(F.collect_list(F.struct("start", "end", (F.col("n") > 1).alias("sure"), F.col("first").alias("open"))).alias("runs")))
     suspects = stored(docs.join(broadcast_if_small(stored(runs, "runs")), "id"), "suspects")
 
