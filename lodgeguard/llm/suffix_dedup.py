@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lodgeguard.llm.hashing import mix
 from lodgeguard.llm.storage import broadcast_if_small, stored
 
-# Bytes at the beginning of a suffix that decide where it is filed.
-HEAD = 48
 # Texts are hashed in pieces of this many bytes, which overlap by one string.
 PIECE = 2**22
 _BASE = 0x9E3779B97F4A7C15
@@ -59,15 +57,15 @@ def _pieces(text: bytes, length: int) -> Iterator[tuple[int, RangeHashes, int]]:
 def suffix_entries(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """(head, run, start, end): the runs of strings [start, end) filed under one suffix.
 
-    ``head`` is the hash of the suffix's beginning, ``run`` that of all bytes of the run's strings.
+    ``head`` is the hash of the suffix's beginning, half a string long, ``run`` that of all bytes of the run's strings.
     """
-    out = []
+    out, beginning = [], length // 2
     for offset, hashes, count in _pieces(text, length):
         n = len(hashes.sums) - 1
-        heads = hashes.of(slice(0, n - HEAD + 1), slice(HEAD, None), HEAD)
+        heads = hashes.of(slice(0, n - beginning + 1), slice(beginning, None), beginning)
         # The position in the low bits makes the leftmost of equal heads the smallest.
         low = (heads & ~np.uint64(2**23 - 1)) | np.arange(len(heads), dtype=np.uint64)
-        width, span = length - HEAD + 1, 1
+        width, span = length - beginning + 1, 1
         while span * 2 <= width:
             low, span = np.minimum(low[:-span], low[span:]), span * 2
         low = np.minimum(low[:count], low[width - span:width - span + count])
@@ -92,7 +90,7 @@ class SuffixIndex:
         for _, level in self.levels:
             new = new.union(level.withColumn("new", F.lit(False)))
         same = Window.partitionBy("head")
-        shared = stored(new.withColumn("n", F.count("*").over(same)).withColumn("met", F.max("new").over(same))
+        shared = stored(new.withColumn("n", F.sum(F.size("starts")).over(same)).withColumn("met", F.max("new").over(same))
                         .where("n > 1 and met").drop("n", "met", "new"), "shared")
         size = 1
         while self.levels and self.levels[-1][0] == size:
@@ -111,7 +109,8 @@ def _string_hashes(suspects: DataFrame, length: int) -> DataFrame:
                     inside = np.zeros(count, bool)
                     for run in runs:
                         if run["open"]:
-                            inside[max(run["start"] - offset, 0):max(run["end"] - offset, 0)] = True
+                            start = run["starts"][0] - offset
+                            inside[max(start, 0):max(start + run["strings"], 0)] = True
                     start = np.flatnonzero(inside)
                     if len(start):
                         found = hashes.of(start, start + length, length).view(np.int64)
@@ -134,10 +133,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for part in parts:
             for number, text in zip(part.column(0), part.column(1)):
                 head, run, start, end = suffix_entries(text.as_py(), length)
-                ids = pa.array(np.full(len(head), number.as_py()))
-                yield pa.RecordBatch.from_arrays([pa.array(head.view(np.int64)), pa.array(run.view(np.int64)), ids, pa.array(start), pa.array(end)],
-                                                 ["head", "run", "id", "start", "end"])
-    entries = stored(docs.mapInArrow(index, "head long, run long, id long, start long, end long"), "suffixes")
+                # Equal runs of one text, as in text that repeats itself, share a row.
+                order = np.argsort(run, kind="stable")
+                run = run[order]
+                first = np.flatnonzero(np.concatenate((np.ones(min(1, len(run)), bool), run[1:] != run[:-1])))
+                starts = pa.ListArray.from_arrays(pa.array(np.append(first, len(run)), pa.int32()), pa.array(start[order], pa.int32()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(head[order[first]].view(np.int64)), pa.array(run[first].view(np.int64)), pa.array(np.full(len(first), number.as_py())),
+                     pa.array((end - start)[order[first]], pa.int32()), starts], ["head", "run", "id", "strings", "starts"])
+    entries = stored(docs.mapInArrow(index, "head long, run long, id long, strings int, starts array<int>"), "suffixes")
 
     levels, found = SuffixIndex(), None
     for number in range(batches):
@@ -146,10 +150,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # A run that occurs twice is repeated throughout.  Runs that occur once are compared string by
     # string, with each other and with one copy of the repeated runs under the same head.
     head, copies = Window.partitionBy("head"), Window.partitionBy("head", "run")
-    runs = (found.distinct().withColumn("n", F.count("*").over(copies))
-            .withColumn("first", F.row_number().over(copies.orderBy("id", "start")) == 1)
+    runs = (found.distinct().withColumn("n", F.sum(F.size("starts")).over(copies))
+            .withColumn("first", F.row_number().over(copies.orderBy("id")) == 1)
             .withColumn("first", F.col("first") & (F.min("n").over(head) == 1))
-            .groupBy("id").agg(F.collect_list(F.struct("start", "end", (F.col("n") > 1).alias("sure"), F.col("first").alias("open"))).alias("runs")))
+            .groupBy("id").agg(F.collect_list(F.struct("starts", "strings", (F.col("n") > 1).alias("sure"), F.col("first").alias("open"))).alias("runs")))
     suspects = stored(docs.join(broadcast_if_small(stored(runs, "runs")), "id"), "suspects")
 
     equal = Window.partitionBy("hash")
@@ -163,8 +167,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 change = np.zeros(len(text) + 1, np.int64)
                 for run in runs:
                     if run["sure"]:
-                        change[run["start"]] += 1
-                        change[run["end"] + length - 1] -= 1
+                        begin = np.array(run["starts"])
+                        np.add.at(change, begin, 1)
+                        np.add.at(change, begin + run["strings"] + length - 1, -1)
                 starts = np.array(starts or [], np.int64)
                 np.add.at(change, starts, 1)
                 np.add.at(change, starts + length, -1)
