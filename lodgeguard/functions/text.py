@@ -50,9 +50,16 @@ def is_object(element: str | Column) -> Column:
     return F.coalesce(F.schema_of_variant(_col(element)).startswith("OBJECT"), F.lit(False))
 
 
+def _field(element: str | Column, name: str) -> Column:
+    """Field ``name`` as a VARIANT; names with quotes, dots or brackets are taken literally."""
+    if "'" not in name:
+        return F.try_variant_get(_col(element), f"$['{name}']", "variant")
+    return F.try_variant_get(_col(element), "$", "map<string,variant>")[name]
+
+
 def element_field(element: str | Column, name: str, data_type: str) -> Column:
     """Field ``name`` of a VARIANT object cast to ``data_type``; null when missing or not castable."""
-    return F.try_variant_get(_col(element), f"$.{name}", data_type)
+    return F.try_variant_get(_field(element, name), "$", data_type)
 
 
 def element_id(element: str | Column, name: str = "Id") -> Column:
@@ -60,5 +67,5 @@ def element_id(element: str | Column, name: str = "Id") -> Column:
 
     Any other value -- a fraction, a word, an out-of-range number -- gives null.
     """
-    text = F.try_variant_get(_col(element), f"$.{name}", "string")
+    text = F.try_variant_get(_field(element, name), "$", "string")
     return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))

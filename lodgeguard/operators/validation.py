@@ -12,10 +12,10 @@ they are what the job writes.  The *valid enriched bookings* are the bookings
 joined to every published record of their unflagged hotel; they feed the
 country and city reports.
 
-The flagged set is small (at most one row per hotel), so removing flagged
-hotels is a semi or anti join against it; adaptive execution broadcasts it when
-its measured size is under the broadcast threshold and otherwise uses a
-sort-merge join whose skewed partitions it splits.
+The flagged set is small (at most one row per hotel).  It is stored before it is
+joined with bookings: Spark then knows its size and broadcasts it when that is
+under the threshold, and otherwise splits the skewed partitions of a sort-merge
+join, which it can only do when both sides come directly from a shuffle.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from lodgeguard.operators.gaps import (
     with_date_ordered_gaps,
 )
 from lodgeguard.operators.hotels import HOTEL_FIELDS
+from lodgeguard.sources.intermediate import stored
 
 MIN_GAP = 2
 MAX_GAP = 30
@@ -53,9 +54,12 @@ def band_gaps(steps: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP,
 
 def flagged_hotel_ids(steps: DataFrame, hotels: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP,
                       hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN) -> DataFrame:
-    """Distinct ids of published hotels with at least one gap in the band (column ``hotel_key``)."""
+    """Distinct ids of published hotels with at least one gap in the band (column ``hotel_key``).
+
+    The set is computed once and stored, so joins against it know its true size.
+    """
     candidates = band_gaps(steps, min_gap, max_gap, hotel_key, check_in).select(hotel_key).distinct()
-    return candidates.join(published_ids(hotels, hotel_key), hotel_key, "left_semi")
+    return stored(candidates.join(published_ids(hotels, hotel_key), hotel_key, "left_semi"), "flagged")
 
 
 def exclude_flagged_hotels(bookings: DataFrame, flagged: DataFrame, hotel_key: str = HOTEL_KEY) -> DataFrame:
@@ -86,7 +90,8 @@ def removed_bookings(bookings: DataFrame, hotels: DataFrame, min_gap: int = MIN_
 
 def unknown_hotel_bookings(bookings: DataFrame, hotels: DataFrame, hotel_key: str = HOTEL_KEY) -> DataFrame:
     """Booking rows whose hotel is null or never published: kept unchecked, never counted."""
-    return bookings.join(published_ids(hotels, hotel_key), hotel_key, "left_anti").select(*bookings.columns)
+    published = stored(published_ids(hotels, hotel_key), "published")
+    return bookings.join(published, hotel_key, "left_anti").select(*bookings.columns)
 
 
 def _hotel_side(hotels: DataFrame, hotel_key: str) -> DataFrame:
@@ -114,13 +119,14 @@ def valid_enriched_bookings(bookings: DataFrame, hotels: DataFrame, min_gap: int
                             booking_id: str = BOOKING_ID) -> DataFrame:
     """Enriched bookings of unflagged hotels: the rows that feed the count reports.
 
-    Flagged hotels are removed from the hotel side before the join, so the
-    large booking side goes through one join only.
+    Flagged hotels are removed before gaps are computed, as about half of all
+    bookings may be theirs.
     """
     steps = check_in_steps(bookings, hotel_key, check_in, booking_id)
     flagged = flagged_hotel_ids(steps, hotels, min_gap, max_gap, hotel_key, check_in)
-    kept_hotels = hotels.join(flagged.withColumnRenamed(hotel_key, "Id"), "Id", "left_anti")
-    return enrich_bookings(with_check_in_gaps(bookings, steps, hotel_key, check_in, booking_id), kept_hotels, hotel_key)
+    kept = exclude_flagged_hotels(bookings, flagged, hotel_key)
+    kept_steps = exclude_flagged_hotels(steps, flagged, hotel_key)
+    return enrich_bookings(with_check_in_gaps(kept, kept_steps, hotel_key, check_in, booking_id), hotels, hotel_key)
 
 
 def gap_violations(bookings: DataFrame, hotels: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP,

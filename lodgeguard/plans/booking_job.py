@@ -54,12 +54,10 @@ def run_booking_job(spark: SparkSession, bookings_path: str, hotel_source, outpu
     """Validate the bookings at ``bookings_path`` against the hotel topic and publish the kept rows.
 
     ``hotel_source`` is a ``KafkaTopic`` or a path to stored topic envelopes.
-    Raises ``OutputExistsError`` when ``output_path`` already holds a completed
-    output.
+    An existing ``output_path`` is refused before any work starts.
     """
     checkpoint_root(spark)
-    if files.fs.exists(spark, output_path) and files.fs.is_complete(spark, output_path):
-        raise files.OutputExistsError(f"output already exists: {output_path}")
+    files.refuse_existing(spark, output_path)
     for stale in files.stale_staging_folders(spark, output_path):
         log.warning("ignoring staging folder of an earlier run that did not finish: %s", stale)
 
@@ -81,5 +79,6 @@ def run_booking_job(spark: SparkSession, bookings_path: str, hotel_source, outpu
     by_city = counts.groupBy("Country", "City").agg(booking_count)
     band = validation.band_gaps(steps, min_gap, max_gap)
     violations = (band.join(hotels.withColumnRenamed("Id", "hotel_id"), "hotel_id", "inner")
-                  .select("hotel_id", "Name", "Address", "Country", "idle_days", "rows"))
+                  .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+                  .select("hotel_id", "Name", "Address", "Country", "idle_days"))
     return BookingJobResult(published, written, violations, by_country, by_city, reports.city_group_count(by_city))

@@ -249,14 +249,14 @@ def country_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the hotel topic into an appended hotel table; returns the table once the topic is consumed."""
     work = new_work_dir(spark, "hotel-table-feed")
-    start_hotel_table_feed(spark, data_dir, f"{work}/hotels", f"{work}/checkpoint", topic=HOTEL_TOPIC,
-                           path_glob="hotel_messages.parquet").awaitTermination()
+    start_hotel_table_feed(spark, _tables(spark, data_dir).stream_path("hotel_messages"), f"{work}/hotels", f"{work}/checkpoint",
+                           topic=HOTEL_TOPIC).awaitTermination()
     return spark.read.parquet(f"{work}/hotels")
 
 
 def weather_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump the weather topic continuously; returns the dumped values once the topic is consumed."""
     work = new_work_dir(spark, "weather-dump-stream")
-    start_weather_dump(spark, data_dir, f"{work}/values", f"{work}/checkpoint", topic=WEATHER_TOPIC,
-                       path_glob="weather_messages.parquet").awaitTermination()
+    start_weather_dump(spark, _tables(spark, data_dir).stream_path("weather_messages"), f"{work}/values", f"{work}/checkpoint",
+                       topic=WEATHER_TOPIC).awaitTermination()
     return read_weather_dump(spark, f"{work}/values")

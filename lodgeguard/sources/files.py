@@ -55,6 +55,14 @@ class IncompleteOutputError(RuntimeError):
     """The target folder exists but holds no completed output."""
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise when ``path`` exists, whether or not it holds a completed output."""
+    if fs.exists(spark, path):
+        if fs.is_complete(spark, path):
+            raise OutputExistsError(f"output already exists: {path}")
+        raise IncompleteOutputError(f"{path} exists without a completed output; it was not written by an atomic publish")
+
+
 def publish_atomically(df: DataFrame, path: str, by: str = "check_in_year", file_format: str = AVRO) -> str:
     """Write ``df`` partitioned by ``by`` so that ``path`` appears only when complete.
 
@@ -67,10 +75,7 @@ def publish_atomically(df: DataFrame, path: str, by: str = "check_in_year", file
     """
     target = path.rstrip("/")
     spark = df.sparkSession
-    if fs.exists(spark, target):
-        if fs.is_complete(spark, target):
-            raise OutputExistsError(f"output already exists: {target}")
-        raise IncompleteOutputError(f"{target} exists without a completed output; it was not written by an atomic publish")
+    refuse_existing(spark, target)
     parent, name = target.rsplit("/", 1)
     staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
     fs.make_parent(spark, target)

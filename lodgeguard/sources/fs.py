@@ -6,6 +6,7 @@ HDFS, object stores with a Hadoop connector and the local file system.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -36,10 +37,22 @@ def make_parent(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Move ``source`` to ``target``; atomic for a directory on HDFS and local disks."""
-    fs, src = _fs_and_path(spark, source)
-    _, dst = _fs_and_path(spark, target)
-    return bool(fs.rename(src, dst))
+    """Move ``source`` to ``target``; False, with both unchanged, if ``target`` exists.
+
+    Atomic for a directory on HDFS and local disks.  Object stores copy file by file.
+    """
+    _, src = _fs_and_path(spark, source)
+    fs, dst = _fs_and_path(spark, target)
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(src, dst, no_overwrite)
+    except Py4JJavaError as error:
+        if fs.exists(dst):
+            return False
+        raise error
+    return True
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -23,6 +23,10 @@ class TableSet:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """A pattern that matches exactly the table, be it one file or a folder of part files."""
+        return f"{self.root.rstrip('/')}/{name}.parque[t]"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -36,9 +40,8 @@ class TableSet:
         return self.table("weather_messages")
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Table ``name`` as a file stream: its files under ``root`` are read as they appear."""
-        reader = (self.spark.readStream.schema(self.table(name).schema)
-                  .option("pathGlobFilter", f"{name}.parquet"))
+        """Table ``name`` as a file stream: its files are read as they appear."""
+        reader = self.spark.readStream.schema(self.table(name).schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.root)
+        return reader.parquet(self.stream_path(name))
