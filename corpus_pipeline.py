@@ -9,7 +9,8 @@ from lodgeguard.llm.line_dedup import repeated_lines, without_lines
 from lodgeguard.llm.mixing import materialised, mixed
 from lodgeguard.llm.ngram_join import similarity_classes
 from lodgeguard.llm.queries import label_quality
-from lodgeguard.llm.storage import broadcast_if_small, stored
+from lodgeguard.llm.storage import broadcast_if_small
+from lodgeguard.sources.intermediate import stored
 from lodgeguard.llm.toxicity import train_on_labels, without_toxic
 from lodgeguard.sources.tables import TableSet
 

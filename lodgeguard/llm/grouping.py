@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from lodgeguard.llm.storage import broadcast_if_small, stored
+from lodgeguard.llm.storage import broadcast_if_small
+from lodgeguard.sources.intermediate import stored
 
 # Members of one block of a group, on average.
 BLOCK = 64

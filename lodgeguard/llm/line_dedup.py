@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lodgeguard.llm.components import connected_components
 from lodgeguard.llm.grouping import Links, Members, forest, links_in_groups
 from lodgeguard.llm.hashing import mix
-from lodgeguard.llm.storage import broadcast_if_small, stored
+from lodgeguard.llm.storage import broadcast_if_small
+from lodgeguard.sources.intermediate import stored
 from lodgeguard.llm.suffix_dedup import RangeHashes
 
 _BYTE_BITS = [1 << i for i in range(64)]

@@ -1,26 +1,13 @@
-"""Intermediate tables in the shared checkpoint folder."""
+"""Joins between whole texts and small tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lodgeguard.session import new_work_dir
-
 # Largest table that is sent to every executor, measured as text.
 BROADCAST_BYTES = 32 * 2**20
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
-
-    This cuts the lineage: a lost executor costs a re-read, not a recomputation.  It also
-    gives later joins a side of known size, which Spark can broadcast or split when skewed.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df``, marked for broadcast if its measured size allows it.
 

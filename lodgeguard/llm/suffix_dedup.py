@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from lodgeguard.llm.hashing import mix
-from lodgeguard.llm.storage import broadcast_if_small, stored
+from lodgeguard.llm.storage import broadcast_if_small
+from lodgeguard.sources.intermediate import stored
 
 # Texts are hashed in pieces of this many bytes, which overlap by one string.
 PIECE = 2**22
