@@ -47,9 +47,11 @@ FEATURES = [
 def early_booking_features(bookings: DataFrame, hotels: DataFrame, early: int = 5,
                            min_gap: int = validation.MIN_GAP, max_gap: int = validation.MAX_GAP) -> DataFrame:
     """One row per published hotel with bookings: features of its first ``early`` bookings and its label."""
-    known = bookings.join(validation.published_ids(hotels), gap_ops.HOTEL_KEY, "left_semi")
     order = Window.partitionBy(gap_ops.HOTEL_KEY).orderBy(F.col("date_time"), F.col(gap_ops.BOOKING_ID))
-    first = known.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= early)
+    # The rank limit comes before the join, so that it applies before any shuffle.
+    first = (bookings.where(F.col(gap_ops.HOTEL_KEY).isNotNull())
+             .withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") <= early)
+             .join(validation.published_ids(hotels), gap_ops.HOTEL_KEY, "left_semi"))
     ci = calendar_date(gap_ops.CHECK_IN)
     co = calendar_date("srch_co")
     booked = F.try_to_timestamp(F.col("date_time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("date")

@@ -125,6 +125,22 @@ def hotel_message_rejects(messages: DataFrame, value: str = "value") -> DataFram
             .where(F.col("reason").isNotNull()))
 
 
+def hotel_republish_changes(hotels: DataFrame) -> DataFrame:
+    """Per hotel published more than once: its copies, and what differs between them.
+
+    Text is compared exactly and coordinates as numbers; a null differs from any value.  Smallest
+    and largest values tell whether there are several, so copies are combined before the shuffle.
+    """
+    def changed(field: str) -> Column:
+        some_null = (F.count(field) > 0) & (F.count(field) < F.count(F.lit(1)))
+        return F.coalesce(F.min(field) != F.max(field), F.lit(False)) | some_null
+    return (hotels.groupBy("Id")
+            .agg(F.count(F.lit(1)).alias("copies"), changed("Name").alias("name_changed"), changed("Country").alias("country_changed"),
+                 changed("City").alias("city_changed"), changed("Address").alias("address_changed"),
+                 (changed("Latitude") | changed("Longitude")).alias("coordinates_changed"))
+            .where(F.col("copies") >= 2))
+
+
 def repeated_hotel_records(hotels: DataFrame) -> DataFrame:
     """Ids published more than once: how many rows each has and how many distinct versions.
 

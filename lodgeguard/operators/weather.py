@@ -7,12 +7,15 @@ readings into rows and summarise the snapshot per topic partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeguard.functions.text import element_field, utf8_text
 from lodgeguard.operators.hotels import payload_objects
 
+# Format of the files that topic dumps write: one JSON object with the field ``value`` per line.
+DUMP_FORMAT = "json"
+
 # Fields of a weather reading with the types they are read as.
 WEATHER_FIELDS = [
     ("lng", "double"),
@@ -55,11 +58,15 @@ def export_values(messages: DataFrame, value: str = "value") -> DataFrame:
 
 
 def payload_export(messages: DataFrame, path: str, value: str = "value") -> DataFrame:
-    """Write every message value to a text folder, one line per value, in no particular order.
+    """Write every message value to a folder of JSON Lines text, in no particular order.
 
-    Returns the exported rows.  A value holding line breaks spans several lines
-    in the files, as it would when printed.
+    Returns the rows read back from the folder.  Each line holds one value, so
+    values keep their line breaks.
     """
-    values = export_values(messages, value)
-    values.write.mode("errorifexists").text(path)
-    return values
+    export_values(messages, value).write.mode("errorifexists").format(DUMP_FORMAT).save(path)
+    return read_weather_dump(messages.sparkSession, path)
+
+
+def read_weather_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The values of a weather dump folder."""
+    return spark.read.schema("value string").format(DUMP_FORMAT).load(path)

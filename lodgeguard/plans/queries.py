@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeguard.ml.flag_prediction import hotel_flag_prediction as predict_hotel_flags
-from lodgeguard.operators import gaps, hotels as hotel_ops, reports, validation, weather
+from lodgeguard.operators import gaps, hotels as hotel_ops, reports, staging, vacancy, validation, weather
 from lodgeguard.plans.booking_job import run_booking_job
 from lodgeguard.plans.topic_dump import run_topic_dump
 from lodgeguard.session import new_work_dir
@@ -173,6 +173,16 @@ def booking_date_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.booking_date_problems(load_bookings(spark, data_dir))
 
 
+def hotel_vacant_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of nights without a stay at each hotel, which gaps between check-ins do not show."""
+    return vacancy.hotel_vacant_periods(load_bookings(spark, data_dir))
+
+
+def stale_staging_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging folders that stopped runs left beside their output, with size and age, from a storage listing."""
+    return staging.stale_staging_folders(_tables(spark, data_dir).table("storage_listing"))
+
+
 def hotel_flag_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per published hotel: predicted chance that validation flags it, learned from its early bookings."""
     return predict_hotel_flags(load_bookings(spark, data_dir), load_hotels(spark, data_dir))
@@ -195,6 +205,13 @@ def repeated_hotel_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotel_ops.repeated_hotel_records(load_hotels(spark, data_dir))
 
 
+def hotel_republish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between the copies of each republished hotel, later updates of the topic included."""
+    tables = _tables(spark, data_dir)
+    messages = tables.table("hotel_messages").unionByName(tables.table("hotel_updates"))
+    return hotel_ops.hotel_republish_changes(hotel_ops.hotel_rows(topic_snapshot(spark, HOTEL_TOPIC, messages)))
+
+
 def decode_weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather messages with key and value as text, partition and timestamp."""
     return decode_messages(load_weather(spark, data_dir))
@@ -222,7 +239,7 @@ def booking_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the weather dump into a fresh text folder; returns the exported values."""
+    """Run the weather dump into a fresh text folder; returns the values read back from it."""
     tables = _tables(spark, data_dir)
     output = f"{new_work_dir(spark, 'weather-dump')}/values"
     return run_topic_dump(spark, tables.path("weather_messages"), output, topic=WEATHER_TOPIC)

@@ -74,9 +74,14 @@ class BookingStream:
         return [log_query, count_query]
 
     def run_available(self, bookings: DataFrame) -> None:
-        """Consume everything available now and stop."""
-        for query in self.start(bookings, available_now=True):
-            query.awaitTermination()
+        """Consume everything available now and stop; if one query fails, the other is stopped too."""
+        queries = self.start(bookings, available_now=True)
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
 
     def bookings(self, schema) -> DataFrame:
         """The booking log: every row received so far, exactly once."""

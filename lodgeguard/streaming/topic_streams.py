@@ -10,11 +10,11 @@ batches only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lodgeguard.operators.hotels import hotel_rows
-from lodgeguard.operators.weather import export_values
+from lodgeguard.operators.weather import DUMP_FORMAT, export_values, read_weather_dump
 from lodgeguard.sources.topics import topic_stream
 from lodgeguard.streaming.runner import start_query
 
@@ -34,10 +34,6 @@ def start_hotel_table_feed(spark: SparkSession, source, table_path: str, checkpo
                        table_path, checkpoint_path, available_now)
 
 
-# Format of the dump files written by the continuous weather dump.
-DUMP_FORMAT = "json"
-
-
 def start_weather_dump(spark: SparkSession, source, output_path: str, checkpoint_path: str,
                        topic: str = "weather", path_glob: str | None = None,
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
@@ -49,8 +45,3 @@ def start_weather_dump(spark: SparkSession, source, output_path: str, checkpoint
     stream = topic_stream(spark, topic, source, max_files_per_trigger, path_glob)
     return start_query(export_values(stream).writeStream.format(DUMP_FORMAT).outputMode("append"),
                        output_path, checkpoint_path, available_now)
-
-
-def read_weather_dump(spark: SparkSession, output_path: str) -> DataFrame:
-    """The committed values of a weather dump folder."""
-    return spark.read.schema("value string").format(DUMP_FORMAT).load(output_path)

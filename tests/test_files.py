@@ -82,7 +82,7 @@ def test_booking_job_end_to_end(spark, scratch):
 def test_topic_dump_writes_every_value(spark, scratch):
     from lodgeguard.plans.topic_dump import run_topic_dump
 
-    b.messages(spark, ['{"a":1}', None, ""], topic="weather").write.parquet(f"{scratch}/weather")
+    b.messages(spark, ['{"a":1}', None, "", "two\nlines"], topic="weather").write.parquet(f"{scratch}/weather")
     exported = run_topic_dump(spark, f"{scratch}/weather", f"{scratch}/dump")
-    assert sorted(r["value"] for r in exported.collect()) == ["", "null", '{"a":1}']
-    assert sorted(r["value"] for r in spark.read.text(f"{scratch}/dump").collect()) == ["", "null", '{"a":1}']
+    assert sorted(r["value"] for r in exported.collect()) == ["", "null", "two\nlines", '{"a":1}']
+    assert spark.read.text(f"{scratch}/dump").count() == 4
