@@ -12,6 +12,7 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,9 +28,10 @@ KINDS = {
 _LONG_HEX = re.compile(r"[0-9a-f]{32}")
 _NAMES = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
 _ORDER = {kind: place for place, kind in enumerate(KINDS)}
-_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*|\\u\{?[0-9A-Fa-f]{4,6}\}?|\\x[0-9A-Fa-f]{2}|&#(?:x[0-9A-Fa-f]{1,6}|[0-9]{1,7});")
+_ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|&#(?:[xX][0-9A-Fa-f]{1,6}|[0-9]{1,7});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _SIGNS = re.compile(r"[A-Z0-9+/_=-]")
+_CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")
 # Decompressed bytes of one layer that are searched; larger ones are refused as decompression bombs.
 LARGEST_LAYER = 64 * 2**20
 
@@ -47,13 +49,55 @@ def plain_secrets(text: str) -> list[Span]:
     return found
 
 
-def _unescaped(match: re.Match) -> str:
-    code = match.group()
-    if code[0] == "%":
-        return bytes.fromhex(code.replace("%", "")).decode("utf-8", "replace")
-    digits = code.strip("\\ux{}&#;")
-    point = int(digits, 10 if code[:2] == "&#" and code[2] != "x" else 16)
-    return chr(point) if point < 0x110000 and not 0xD800 <= point < 0xE000 else "�"
+class _Token:
+    """Origin of text that was decoded from one token: all of it comes from the whole token."""
+
+    def __init__(self, start: int, end: int):
+        self.span = start, end
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        return self.span
+
+
+class _Pieces:
+    """Text with its escapes replaced, and where each of its pieces comes from."""
+
+    def __init__(self, text: str):
+        self._starts, self._spans, plain = [], [], []
+        self._length = at = 0
+        for match in _ESCAPE.finditer(text):
+            plain += [self._add(text[at:match.start()], at), self._add_escape(match)]
+            at = match.end()
+        plain.append(self._add(text[at:], at))
+        self.text = "".join(plain)
+
+    def _add(self, plain: str, start: int, size: int | None = None) -> str:
+        if plain:
+            self._starts.append(self._length)
+            self._spans.append((start, start + (len(plain) if size is None else size), size is None))
+            self._length += len(plain)
+        return plain
+
+    def _add_escape(self, match: re.Match) -> str:
+        code, start = match.group(), match.start()
+        if code[0] == "%":
+            plain = bytes.fromhex(code.replace("%", "")).decode("utf-8", "replace")
+            if "\ufffd" in plain:  # not all UTF-8: the bytes of each character are unknown
+                return self._add(plain, start, len(code))
+            for char in plain:
+                size = 3 * len(char.encode())
+                self._add(char, start, size)
+                start += size
+            return plain
+        digits = code.strip("\\uxX{}&#;")
+        point = int(digits, 10 if code[:2] == "&#" and code[2] not in "xX" else 16)
+        return self._add(chr(point) if point < 0x110000 and not 0xD800 <= point < 0xE000 else "\ufffd", start, len(code))
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """Where the characters from ``start`` up to ``end`` come from."""
+        first, last = bisect_right(self._starts, start) - 1, bisect_right(self._starts, end - 1) - 1
+        (low, _, exact), (low_last, high, exact_last) = self._spans[first], self._spans[last]
+        return low + (start - self._starts[first]) * exact, low_last + end - self._starts[last] if exact_last else high
 
 
 def _inflated(data: bytes) -> bytes | None:
@@ -77,47 +121,40 @@ def _decoded(token: str) -> str | None:
         text = data.decode("utf-8") if data else ""
     except (binascii.Error, UnicodeDecodeError):
         return None
-    controls = sum(c < " " and c not in "\t\n\r" for c in text)
-    return text if text and not controls else None
+    return text if text and not _CONTROL.search(text) else None
 
 
-def _layers(text: str) -> Iterator[tuple[str, list[int] | None, int, int]]:
-    """Decoded layers of ``text``: the new text, the origin of each of its characters or of all of them."""
+def _layers(text: str) -> Iterator[tuple[str, _Pieces | _Token]]:
+    """Decoded layers of ``text``, each with the places in ``text`` that it comes from."""
     if ("%" in text or "\\" in text or "&#" in text) and _ESCAPE.search(text):
-        out, origin, at = [], [], 0
-        for match in _ESCAPE.finditer(text):
-            plain = _unescaped(match)
-            out += [text[at:match.start()], plain]
-            origin += range(at, match.start())
-            origin += [match.start()] * len(plain)
-            at = match.end()
-        out.append(text[at:])
-        origin += range(at, len(text) + 1)
-        yield "".join(out), origin, 0, len(text)
+        pieces = _Pieces(text)
+        yield pieces.text, pieces
     for match in _BASE64.finditer(text):
         if inner := _decoded(match.group()):
-            yield inner, None, *match.span()
+            yield inner, _Token(*match.span())
 
 
-def find_secrets(text: str) -> list[Span]:
-    """All secrets of ``text`` and its decoded layers, by start, kind and end, without repeats."""
-    found = set(plain_secrets(text))
-    seen, work = {text}, [(text, None, 0, 0)]
+def find_secrets(text: str, plain: list[Span] | None = None) -> list[Span]:
+    """All secrets of ``text`` and its decoded layers, by start, kind and end, without repeats.
+
+    ``plain`` saves a search if the secrets of ``text`` as it stands are known.
+    """
+    found = set(plain_secrets(text) if plain is None else plain)
+    seen, work = {text}, [(text, None)]
     while work:
-        layer, place, start, end = work.pop()
-        for inner, origin, a, b in _layers(layer):
+        layer, outer = work.pop()
+        for inner, places in _layers(layer):
             if inner in seen:
                 continue
             seen.add(inner)
-            if place is None and start == end:  # the layer is the original text
-                position = (origin, a, b)
-            elif place is None or origin is None:  # all of it comes from one token
-                position = (None, start, end) if place is None else (None, place[a], place[b])
-            else:
-                position = ([place[i] for i in origin], a, b)
-            work.append((inner, *position))
-            where, low, high = position
-            found.update((kind, low, high) if where is None else (kind, where[s], where[e]) for kind, s, e in plain_secrets(inner))
+            path = (places, outer)
+            work.append((inner, path))
+            for kind, start, end in plain_secrets(inner):
+                step = path
+                while step:
+                    start, end = step[0].origin(start, end)
+                    step = step[1]
+                found.add((kind, start, end))
     return in_order(found)
 
 
@@ -139,9 +176,10 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         named = lambda spans: [dict(zip(("kind", "start", "end"), s)) for s in spans]
         for batch in batches:
             texts = batch.column(1).to_pylist()
+            plain = [in_order(plain_secrets(t)) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([named(in_order(plain_secrets(t))) for t in texts], pa.list_(span)),
-                 pa.array([named(find_secrets(t)) for t in texts], pa.list_(span))], [id_col, "plain", "spans"])
+                [batch.column(0), pa.array(map(named, plain), pa.list_(span)),
+                 pa.array([named(find_secrets(t, p)) for t, p in zip(texts, plain)], pa.list_(span))], [id_col, "plain", "spans"])
     kind = docs.schema[id_col].dataType.simpleString()
     spans = "array<struct<kind: string, start: int, end: int>>"
     return docs.mapInArrow(scan, f"`{id_col}` {kind}, plain {spans}, spans {spans}")
