@@ -48,13 +48,25 @@ def _beginnings(texts: Iterable[list[bytes]], among: set[bytes] | None = None) -
     return counts, max(len(seen), 1)
 
 
-def typical_passages(toxic: list[list[bytes]], ordinary: list[list[bytes]], ratio: float = 20.0) -> list[bytes]:
-    """Word beginnings at least ``ratio`` times as frequent in toxic text, most frequent last."""
+def _text_counts(texts: Iterable[list[bytes]], among: dict[bytes, int]) -> Counter:
+    """In how many texts each of the given word beginnings occurs."""
+    return Counter(b for text in texts for b in {w[:k] for w in text for k in range(_SHORTEST, min(len(w), _LONGEST) + 1)} if b in among)
+
+
+def typical_passages(toxic: list[list[bytes]], ordinary: list[list[bytes]], ratio: float = 20.0, share: float = 0.02) -> list[bytes]:
+    """Word beginnings at least ``ratio`` times as frequent in toxic text, most frequent last.
+
+    The same must hold for the number of texts that have them, and they must occur in ``share`` of
+    the toxic ones: the favourite words of a few long texts are no sign of toxicity.
+    """
     here, n_here = _beginnings(toxic)
     least = max(6, n_here / 3000)
     here = Counter({b: n for b, n in here.items() if n >= least})
     there, n_there = _beginnings(ordinary, set(here))
     typical = {b: n for b, n in here.items() if n / n_here > ratio * (there[b] + 1) / n_there}
+    bad, usual = _text_counts(toxic, typical), _text_counts(ordinary, typical)
+    typical = {b: n for b, n in typical.items()
+               if bad[b] >= share * len(toxic) and bad[b] * len(ordinary) > ratio * usual[b] * len(toxic)}
     longest: dict[bytes, int] = {}
     for start in sorted(typical, key=len):
         if start[:-1] in typical:
@@ -96,6 +108,9 @@ class CompressionClassifier:
         # The ordinary dictionary never needs more than the bare window, which settles most words.
         if self._bare + len(window) - short < 1:
             return 0
+        # Words that merely rhyme with toxic ones do not count: the beginning must compress, too.
+        if len(self._tools[0].compress(_CARRIER + window[:_SHORTEST] + _END)) - self._bare >= _SHORTEST - 1:
+            return 0
         return len(self._tools[1].compress(framed)) - short
 
     def evidence(self, text: bytes) -> int:
