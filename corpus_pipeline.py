@@ -1,4 +1,8 @@
-"""The corpus pipeline: raw documents to a clean, deduplicated and mixed training corpus."""
+"""The corpus pipeline: raw documents to a clean, deduplicated and mixed training corpus.
+
+Rows count as documents of their own even if they share an id or have none; equal texts among
+them are settled as near duplicates are.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from lodgeguard.llm.line_dedup import repeated_lines, without_lines
 from lodgeguard.llm.mixing import materialised, mixed
 from lodgeguard.llm.ngram_join import similarity_classes
 from lodgeguard.llm.queries import label_quality
-from lodgeguard.llm.storage import broadcast_if_small
+from lodgeguard.llm.storage import broadcast_if_small, with_row_ids
 from lodgeguard.sources.intermediate import stored
 from lodgeguard.llm.toxicity import train_on_labels, without_toxic
 from lodgeguard.sources.tables import TableSet
@@ -22,13 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that recur across the corpus."""
-    return without_lines(docs, stored(repeated_lines(docs), "repeated"))
+    rows = with_row_ids(docs)
+    return without_lines(rows, stored(repeated_lines(rows, id_col="__row"), "repeated"), id_col="__row").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    kept = similarity_classes(docs, width=5, percent=80).where("component_id = doc_id").select("doc_id")
-    return docs.join(broadcast_if_small(stored(kept, "kept")), "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_ids(docs)
+    kept = similarity_classes(rows, id_col="__row", width=5, percent=80).where("component_id = __row").select("__row")
+    return rows.join(broadcast_if_small(stored(kept, "kept")), "__row", "left_semi").select(docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +44,10 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mixed corpus: a row for each time a document is taken, with its epoch."""
-    mix = mixed(docs, quality=label_quality(spark, data_dir))
-    return materialised(docs, stored(mix, "mix"))
+    rows = with_row_ids(docs)
+    quality = label_quality(spark, data_dir).withColumnRenamed("doc_id", "__row")
+    mix = mixed(rows, id_col="__row", quality=quality)
+    return materialised(rows, stored(mix, "mix"), id_col="__row").drop("__row")
 
 
 STAGES = [
