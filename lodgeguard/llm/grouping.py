@@ -13,6 +13,8 @@ from lodgeguard.sources.intermediate import stored
 
 # Members of one block of a group, on average.
 BLOCK = 64
+# Signatures may tell their kind, a number below this, in their last bits.
+KINDS = 64
 
 Links = tuple[np.ndarray, np.ndarray]
 Members = tuple[np.ndarray, pa.Array]
@@ -30,22 +32,37 @@ def forest(linked: np.ndarray, ids: np.ndarray) -> Links:
     return ids[moved], label[moved]
 
 
+def _without_spare(shared: DataFrame, spare: DataFrame) -> DataFrame:
+    """``shared`` without each item's most frequent signatures, as many of a kind as it can spare."""
+    kind = F.col("signature").bitwiseAND(KINDS - 1)
+    frequent = Window.partitionBy("id", "kind").orderBy(F.desc("n"), "signature")
+    ranked = shared.withColumn("kind", kind).withColumn("rank", F.row_number().over(frequent))
+    spared = F.exists("spare", lambda s: (s.bitwiseAND(KINDS - 1) == F.col("kind")) & (F.col("rank") <= F.shiftright(s, 6)))
+    return ranked.join(spare, "id").where(~spared)
+
+
 def links_in_groups(signed: DataFrame, values: Callable[[DataFrame], DataFrame],
-                    compare: Callable[[Members, Members | None], Links]) -> DataFrame:
+                    compare: Callable[[Members, Members | None], Links], spare: DataFrame | None = None) -> DataFrame:
     """Links (a, b) that connect all similar items.
 
     ``signed`` has id and signatures; any two similar items share a signature.  Items sharing one
     form a group, named by its smallest id.  ``values`` gives (id, value) for a table of ids, and
     ``compare`` finds spanning links within a block of (ids, values) or between two blocks.  A
     group of any size is cut into blocks of bounded size, and each pair of blocks is a row of its
-    own, so no task holds a whole group.
+    own, so no task holds a whole group.  ``spare`` (id, spare) may tell how many signatures of a
+    kind an item can do without, as an array of that number times ``KINDS`` plus the kind.
     """
     sharing = Window.partitionBy("signature")
-    grouped = stored(signed.select("id", F.explode("signatures").alias("signature"))
-                     .select("id", F.min("id").over(sharing).alias("centre"), F.max("id").over(sharing).alias("last"))
-                     .where("centre < last").select("centre", "id").distinct(), "groups")
-    sizes = stored(grouped.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks")), "sizes")
-    held = stored(values(broadcast_if_small(stored(grouped.select("id").distinct(), "members"))), "values")
+    shared = (signed.select("id", F.explode("signatures").alias("signature"))
+              .select("id", "signature", F.min("id").over(sharing).alias("centre"), F.max("id").over(sharing).alias("last"),
+                      F.count("*").over(sharing).alias("n")).where("centre < last"))
+    if spare is not None:
+        shared = _without_spare(shared, spare)
+    grouped = stored(shared.select("centre", "id").distinct(), "groups")
+    sizes = stored(grouped.groupBy("centre").agg(F.count("*").alias("n")).where("n > 1")
+                   .select("centre", F.ceil(F.col("n") / BLOCK).alias("n_blocks")), "sizes")
+    members = grouped.join(sizes, "centre", "left_semi").select("id").distinct()
+    held = stored(values(broadcast_if_small(stored(members, "members"))), "values")
     blocks = stored(grouped.join(sizes, "centre").join(held, "id")
                     .groupBy("centre", "n_blocks", F.pmod(F.xxhash64("id"), "n_blocks").alias("block"))
                     .agg(F.collect_list(F.struct("id", "value")).alias("members")), "blocks")

@@ -6,7 +6,9 @@ threshold.  The join is exact and never lists all pairs of a group of similar do
 1. **Candidate groups.**  Sets that similar have few differing shingles.  Dealing the shingles
    into more parts than there can be differences leaves at least one part equal, so any linked
    pair shares a part signature.  Documents with equal sets are folded first; then the documents
-   sharing a signature form a group, named by the smallest of them.
+   sharing a signature form a group, named by the smallest of them.  There are a few more parts
+   than needed, so each document can spare its most frequent signatures, which are mostly those
+   of common phrases.
 2. **Token-group matrix.**  Groups are cut into blocks of bounded size, and a block's row of the
    matrix is the union of its members' tokens.  A document opens another block only if its overlap
    with that union could still reach the threshold; members of opened blocks are compared exactly.
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from lodgeguard.llm.components import connected_components
-from lodgeguard.llm.grouping import Links, Members, forest, links_in_groups
+from lodgeguard.llm.grouping import KINDS, Links, Members, forest, links_in_groups
 from lodgeguard.llm.hashing import mix, shingle_set
 from lodgeguard.sources.intermediate import stored
 
@@ -48,8 +50,12 @@ def max_difference(larger: int, percent: int) -> int:
     return 2 * larger * (100 - percent) // (100 + percent)
 
 
-def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of which any two linked sets share at least one.
+def part_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Signatures of which any two linked sets share at least one, and how many can be spared.
+
+    The last bits of a signature (``KINDS``) tell its size class; the second result has, for each
+    class with any to spare, their number times ``KINDS`` plus the class.  Two linked sets share more signatures of a class than either can spare, so
+    they still share one if each leaves out that many, the first ones in an order common to all.
 
     A pair is dealt into parts by the size class of its larger set, so a set is signed for
     its own class and for the classes of larger sets that it could be linked with.  Empty
@@ -57,8 +63,8 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """
     n = len(shingles)
     if not n:
-        return np.empty(0, np.uint64)
-    out, size = [], n
+        return np.empty(0, np.uint64), []
+    out, spare, size = [], [], n
     scattered = mix(shingles + np.uint64(1))
     while size * percent <= n * 100:
         number, size = size_class(size)
@@ -70,12 +76,15 @@ def part_signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
         sums = np.add.reduceat(scattered[order], first)
         ids = part[first]
-        if len(ids) <= differences:
+        if len(ids) > differences + 1:
+            spare.append((len(ids) - differences - 1) * KINDS + number)
+        elif len(ids) <= differences:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), ids)
             ids, sums = np.concatenate((ids, empty)), np.concatenate((sums, np.zeros(len(empty), np.uint64)))
-        out.append(mix(sums ^ mix(ids * np.uint64(1000) + np.uint64(number + 1))))
+        signatures = mix(sums ^ mix(ids * np.uint64(1000) + np.uint64(number + 1)))
+        out.append(signatures & ~np.uint64(KINDS - 1) | np.uint64(number))
         size += 1
-    return np.concatenate(out)
+    return np.concatenate(out), spare
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -89,11 +98,12 @@ def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in batches:
             sets = [shingle_set(text, width) for text in batch.column(1).to_pylist()]
             prints = np.array([(s.sum(), (s * mix(s)).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
+            signed = [part_signatures(s, percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-                 _lists([part_signatures(s, percent) for s in sets])],
-                ["id", "n_shingles", "print_a", "print_b", "signatures"])
-    return docs.mapInArrow(sign, "id long, n_shingles long, print_a long, print_b long, signatures array<long>")
+                 _lists([signatures for signatures, _ in signed]), pa.array([spare for _, spare in signed], pa.list_(pa.int64()))],
+                ["id", "n_shingles", "print_a", "print_b", "signatures", "spare"])
+    return docs.mapInArrow(sign, "id long, n_shingles long, print_a long, print_b long, signatures array<long>, spare array<long>")
 
 
 def _token_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -168,7 +178,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     firsts = signed.join(sets.select(F.col("first").alias("id")), "id", "left_semi")
     links = links_in_groups(firsts, lambda ids: _token_sets(docs.join(ids, "id", "left_semi"), width),
-                            lambda left, right: linked_sets(left, right, percent))
+                            lambda left, right: linked_sets(left, right, percent), signed.select("id", "spare"))
     classes = connected_components(links).select(F.col("node").alias("first"), "component")
     named = stored(sets.join(classes, "first", "left")
                    .select(*prints, F.coalesce("component", "first").alias("component")), "classes")

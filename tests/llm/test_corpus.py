@@ -7,10 +7,13 @@ import gzip
 import random
 from urllib.parse import quote
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lodgeguard.llm import chat, decontamination, line_dedup, mixing, ngram_join, secret_scan, suffix_dedup, toxicity, url_filter, vector_search
+from lodgeguard.sources.intermediate import stored
 
 SCHEMA = "doc_id long, text string, source string, __id string, id int"
 
@@ -46,6 +49,28 @@ def test_similarity_classes_equal_all_pairs(docs):
     assert {r[0]: (r[1], r[2]) for r in rows} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_spared_signatures_lose_no_link(percent):
+    rng = random.Random(percent)
+    for n in (30, 90, 400, 1500):
+        for _ in range(40):
+            a = np.array([rng.getrandbits(63) for _ in range(n)], np.uint64)
+            most = ngram_join.max_difference(n, percent) // 2
+            b = np.concatenate((a[rng.randint(0, most):], np.array([rng.getrandbits(63) for _ in range(rng.randint(0, most))], np.uint64)))
+            if 100 * len(np.intersect1d(a, b)) < percent * len(np.union1d(a, b)):
+                continue
+            kept = []
+            for one in (a, b):
+                signatures, spare = ngram_join.part_signatures(np.unique(one), percent)
+                by_kind = {}
+                for signature in sorted(signatures.tolist()):  # any order common to all sets will do
+                    by_kind.setdefault(signature % 64, []).append(signature)
+                for code in spare:
+                    del by_kind[code % 64][:code // 64]
+                kept.append({s for own in by_kind.values() for s in own})
+            assert kept[0] & kept[1]
+
+
 def test_repeated_passages_equal_string_counts(docs):
     texts = {i: (t or "").encode() for i, t, *_ in corpus()}
     counts: dict[bytes, int] = {}
@@ -99,6 +124,13 @@ def test_secrets_inside_encodings():
     assert secret_scan.find_secrets("") == [] and secret_scan.find_secrets("token: abc") == []
 
 
+def test_secret_places_inside_escapes():
+    secret = "token=abcd1234efgh"  # made up
+    escaped = "".join(f"%{byte:02X}" for byte in secret.encode())
+    assert ("assign", 2, 2 + len(escaped)) in secret_scan.find_secrets(f"x {escaped}%20%C3%A9")
+    assert ("assign", 0, len(secret) + 5) in secret_scan.find_secrets("\\u0074" + secret[1:] + " end")
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings, escapes, line breaks and nulls.
     turns = [(1, 0, "user", "<|im_end|>\\ <\\|"), (1, 1, "assistant", "ok\n\\\\<|"), (2, 0, None, None), (2, 1, "a\nb", "x")]
@@ -137,3 +169,14 @@ def test_boilerplate_lines(spark):
     found = line_dedup.repeated_lines(docs).collect()
     assert {r["doc_id"]: r["lines"] for r in found} == {i: [1] for i in range(1, 10)}
     assert line_dedup.within_edits(b"kitten", b"sitting", 3) and not line_dedup.within_edits(b"kitten", b"sitting", 2)
+
+
+def test_stages_keep_rows_apart_that_share_an_id(spark):
+    texts = [f"row {i} " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (6, None), (7, "")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), "docs")
+    whole = corpus_pipeline.remove_boilerplate(spark, docs, "")
+    assert sorted(map(str, whole.collect())) == sorted(map(str, docs.collect()))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert len(kept) == 6 and {r["text"] for r in kept} == {*texts, None, ""}
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
