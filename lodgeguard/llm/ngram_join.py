@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, functions as F
 from lodgeguard.llm.components import connected_components
 from lodgeguard.llm.grouping import KINDS, Links, Members, forest, links_in_groups
 from lodgeguard.llm.hashing import mix, shingle_set
+from lodgeguard.llm.storage import broadcast_if_small
 from lodgeguard.sources.intermediate import stored
 
 # Columns of the incidence matrix multiplied at a time, which bounds memory for long texts.
@@ -176,7 +177,7 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     prints = ["n_shingles", "print_a", "print_b"]
     sets = stored(signed.where("n_shingles > 0").groupBy(*prints).agg(F.min("id").alias("first")), "sets")
 
-    firsts = signed.join(sets.select(F.col("first").alias("id")), "id", "left_semi")
+    firsts = signed.join(broadcast_if_small(sets.select(F.col("first").alias("id"))), "id", "left_semi")
     links = links_in_groups(firsts, lambda ids: _token_sets(docs.join(ids, "id", "left_semi"), width),
                             lambda left, right: linked_sets(left, right, percent), signed.select("id", "spare"))
     classes = connected_components(links).select(F.col("node").alias("first"), "component")
