@@ -18,6 +18,9 @@ from lodgeguard.sources.intermediate import stored
 from lodgeguard.llm.toxicity import train_on_labels, without_toxic
 from lodgeguard.sources.tables import TableSet
 
+# Share of common 5-word shingles from which documents are near duplicates.
+NEAR_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
@@ -25,15 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without lines that recur across the corpus."""
+    """All documents, without lines that recur across the corpus; near copies stay alike, to be dropped as such."""
     rows = with_row_ids(docs)
-    return without_lines(rows, stored(repeated_lines(rows, id_col="__row"), "repeated"), id_col="__row").select(docs.columns)
+    repeated = stored(repeated_lines(rows, id_col="__row", copy_percent=NEAR_PERCENT), "repeated")
+    return without_lines(rows, repeated, id_col="__row").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
     rows = with_row_ids(docs)
-    kept = similarity_classes(rows, id_col="__row", width=5, percent=80).where("component_id = __row").select("__row")
+    kept = similarity_classes(rows, id_col="__row", width=5, percent=NEAR_PERCENT).where("component_id = __row").select("__row")
     return rows.join(broadcast_if_small(stored(kept, "kept")), "__row", "left_semi").select(docs.columns)
 
 

@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from lodgeguard.llm.components import connected_components
 from lodgeguard.llm.grouping import Links, Members, forest, links_in_groups
-from lodgeguard.llm.hashing import mix
+from lodgeguard.llm.hashing import mix, shingle_set
+from lodgeguard.llm.ngram_join import similarity_classes
 from lodgeguard.llm.storage import broadcast_if_small
 from lodgeguard.sources.intermediate import stored
 from lodgeguard.llm.suffix_dedup import RangeHashes
 
+# Smallest shingle hashes that stand for a text when likely near copies are looked for.
+SKETCH = 64
 _BYTE_BITS = [1 << i for i in range(64)]
 
 
@@ -130,15 +133,54 @@ def _line_texts(docs: DataFrame) -> DataFrame:
             .select(F.col("one.print").alias("id"), F.col("lines")[F.col("one.line")].cast("binary").alias("value")))
 
 
+def _by_document(repeated: DataFrame) -> DataFrame:
+    return repeated.groupBy("id").agg(F.sum("n_bytes").alias("n_repeated"), F.sort_array(F.collect_list("line")).alias("lines"))
+
+
+def _sketches(docs: DataFrame) -> DataFrame:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [np.sort(shingle_set(text, 5).view(np.int64))[:SKETCH] for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.list_(pa.int64()))], ["id", "sketch"])
+    return docs.mapInArrow(sketch, "id long, sketch array<long>")
+
+
+def _not_from_copies(docs: DataFrame, repeated: DataFrame, percent: int) -> DataFrame:
+    """``repeated`` (id, line, n_bytes, origin) without lines whose ``origin`` is a near copy of the document.
+
+    Sketches rule out most pairs.  The others are compared exactly, as they are without the lines
+    that come from elsewhere, for this is how a later removal of near duplicates sees them.
+    """
+    pairs = stored(repeated.where("id != origin").select("id", "origin").distinct(), "pairs")
+
+    def texts(pairs: DataFrame) -> DataFrame:
+        ids = stored(pairs.select("id").union(pairs.select("origin")).distinct(), "ids")
+        return docs.join(broadcast_if_small(ids), "id", "left_semi")
+    sketches = stored(_sketches(texts(pairs)), "sketches")
+    least = F.slice(F.array_sort(F.array_union("sketch", "other")), 1, SKETCH)
+    shared = F.size(F.array_intersect(F.array_intersect(least, "sketch"), "other"))
+    # The margin of 30 is about six standard deviations, so chance rules out no near copy.
+    likely = stored(pairs.join(sketches, "id").join(sketches.select(F.col("id").alias("origin"), F.col("sketch").alias("other")), "origin")
+                    .where(shared * 100 >= F.size(least) * (percent - 30)).select("id", "origin"), "likely")
+    elsewhere = stored(_by_document(repeated.join(broadcast_if_small(likely), ["id", "origin"], "left_anti")), "elsewhere")
+    trimmed = without_lines(texts(likely).withColumn("text", F.col("text").cast("string")), elsewhere, id_col="id")
+    classes = stored(similarity_classes(trimmed, id_col="id", width=5, percent=percent), "classes")
+    copies = (likely.join(classes.select("id", "component_id"), "id")
+              .join(classes.select(F.col("id").alias("origin"), "component_id"), ["origin", "component_id"]).select("id", "origin"))
+    return repeated.join(broadcast_if_small(stored(copies, "copies")), ["id", "origin"], "left_anti")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 20,
-                   max_edits: int = 1, max_occurrences: int = 6, max_share: float = 0.5) -> DataFrame:
+                   max_edits: int = 1, max_occurrences: int = 6, copy_percent: int | None = None) -> DataFrame:
     """Lines to remove: ``id_col``, n_repeated (bytes in repeated lines) and lines (their numbers, from 0).
 
     Near-equal lines form a class.  A class with more than ``max_occurrences`` lines is boilerplate:
-    all but its first line (by id and place) are repeated.  Documents that consist of repeated lines
-    beyond ``max_share`` of their bytes are copies rather than carriers of boilerplate, which is for
-    document-level deduplication to settle; they are left whole.  Shorter lines than ``min_bytes``
-    are never repeated.  Only documents with lines to remove have a row.
+    all but its first line (by id and place) are repeated, whatever share of a document they make up.
+    Shorter lines than ``min_bytes`` are never repeated.  Only documents with lines to remove have a row.
+
+    With ``copy_percent``, lines stay whose first occurrence is in a near copy of the document, one
+    that shares so many of its 5-word shingles.  A later removal of near duplicates then still
+    recognises the copy and drops it as a whole, instead of keeping what differs.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     lines = stored(_signed_lines(docs, min_bytes, max_edits), "lines")
@@ -158,10 +200,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     frequent = stored(counted.groupBy("component").agg(F.sum("n").alias("n"), F.min("at").alias("first")).where(F.col("n") > max_occurrences), "frequent")
     marked = stored(counted.select("print", "component").join(frequent, "component").select("print", "first"), "marked")
     repeated = (lines.select("id", "line", "print", "n_bytes").join(marked, "print").where(F.struct("id", "line") != F.col("first"))
-                .groupBy("id").agg(F.sum("n_bytes").alias("n_repeated"), F.sort_array(F.collect_list("line")).alias("lines")))
-    sizes = docs.select("id", F.length("text").alias("size"))
-    return (sizes.join(broadcast_if_small(stored(repeated, "repeated")), "id").where(F.col("n_repeated") <= max_share * F.col("size"))
-            .select(F.col("id").alias(id_col), "n_repeated", "lines"))
+                .select("id", "line", "n_bytes", F.col("first.id").alias("origin")))
+    if copy_percent is not None:
+        repeated = _not_from_copies(docs, stored(repeated, "repeated"), copy_percent)
+    return _by_document(repeated).withColumnRenamed("id", id_col)
 
 
 def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

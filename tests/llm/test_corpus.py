@@ -171,6 +171,19 @@ def test_boilerplate_lines(spark):
     assert line_dedup.within_edits(b"kitten", b"sitting", 3) and not line_dedup.within_edits(b"kitten", b"sitting", 2)
 
 
+def test_boilerplate_goes_from_documents_that_mostly_consist_of_it(spark):
+    footer = "Subscribe to our newsletter, follow us and read the terms of use before you leave this page."
+    own = [f"own line {i} {i * 7919} {i * 104729}" for i in range(10)]
+    # The last eight documents are the first one again, with a word changed in one line.
+    story = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(9)]
+    texts = ["\n".join(story), *(f"{line}\n{footer}" for line in own), *["\n".join([*story[:8], story[8].replace("w8x20", "other")])] * 8]
+    docs = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "docs")
+    assert {r["doc_id"]: r["lines"] for r in line_dedup.repeated_lines(docs).collect() if r["doc_id"] <= 10} == {i: [1] for i in range(2, 11)}
+    cleaned = stored(corpus_pipeline.remove_boilerplate(spark, docs, ""), "cleaned")
+    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == {i: own[i - 1] if 2 <= i <= 10 else t for i, t in enumerate(texts)}
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()} == set(range(11))
+
+
 def test_stages_keep_rows_apart_that_share_an_id(spark):
     texts = [f"row {i} " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(4)]
     rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (6, None), (7, "")]
