@@ -91,8 +91,11 @@ def _near_lines(left: Members, right: Members | None, max_edits: int) -> Links:
     return forest(linked, ids)
 
 
-def _signed_lines(docs: DataFrame, min_bytes: int, max_edits: int) -> DataFrame:
-    """(id, line, print, n_bytes, signatures) of every line of ``min_bytes`` or more."""
+def _signed_lines(docs: DataFrame, min_bytes: int, max_edits: int, chance_words: int) -> DataFrame:
+    """(id, line, print, n_bytes, long, signatures) of every line of ``min_bytes`` or more.
+
+    Lines of more than ``chance_words`` words are long.
+    """
     probes: dict[int, np.ndarray] = {}
 
     def places(n: int) -> np.ndarray:
@@ -119,12 +122,14 @@ def _signed_lines(docs: DataFrame, min_bytes: int, max_edits: int) -> DataFrame:
                 place = np.concatenate(found) + np.repeat(starts, per_line)[:, None] * np.array([1, 1, 0])
                 signatures = mix(hashes.of(place[:, 0], place[:, 1], place[:, 2]))
                 offsets = np.concatenate(([0], np.cumsum(per_line)))
+                # So many words take twice as many bytes, less one, which spares short lines the count.
+                long = [n > 2 * chance_words and len(text[start:start + n].split()) > chance_words for start, n in zip(starts.tolist(), sizes.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number.as_py()] * len(lines), pa.int64()), pa.array(lines, pa.int32()),
-                     pa.array(hashes.of(starts, starts + sizes, sizes).view(np.int64)), pa.array(sizes, pa.int64()),
+                     pa.array(hashes.of(starts, starts + sizes, sizes).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(long, pa.bool_()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(signatures.view(np.int64)))],
-                    ["id", "line", "print", "n_bytes", "signatures"])
-    return docs.mapInArrow(sign, "id long, line int, print long, n_bytes long, signatures array<long>")
+                    ["id", "line", "print", "n_bytes", "long", "signatures"])
+    return docs.mapInArrow(sign, "id long, line int, print long, n_bytes long, long boolean, signatures array<long>")
 
 
 def _line_texts(docs: DataFrame) -> DataFrame:
@@ -171,11 +176,13 @@ def _not_from_copies(docs: DataFrame, repeated: DataFrame, percent: int) -> Data
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 20,
-                   max_edits: int = 1, max_occurrences: int = 6, copy_percent: int | None = None) -> DataFrame:
+                   max_edits: int = 1, max_occurrences: int = 6, chance_words: int = 50, copy_percent: int | None = None) -> DataFrame:
     """Lines to remove: ``id_col``, n_repeated (bytes in repeated lines) and lines (their numbers, from 0).
 
-    Near-equal lines form a class.  A class with more than ``max_occurrences`` lines is boilerplate:
-    all but its first line (by id and place) are repeated, whatever share of a document they make up.
+    Near-equal lines form a class.  Lines of up to ``chance_words`` words may recur by chance, so their
+    class is boilerplate only if it has more than ``max_occurrences`` lines; a class of longer lines
+    is from the second line on.  All but its first line (by id and place) are repeated, whatever
+    share of a document they make up.
     Shorter lines than ``min_bytes`` are never repeated.  Only documents with lines to remove have a row.
 
     With ``copy_percent``, lines stay whose first occurrence is in a near copy of the document, one
@@ -183,7 +190,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     recognises the copy and drops it as a whole, instead of keeping what differs.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    lines = stored(_signed_lines(docs, min_bytes, max_edits), "lines")
+    lines = stored(_signed_lines(docs, min_bytes, max_edits, chance_words), "lines")
     unique = stored(lines.groupBy("print").agg(F.min(F.struct("id", "line")).alias("at")), "prints")
     firsts = (lines.join(unique.select("at.id", "at.line"), ["id", "line"], "left_semi").select(F.col("print").alias("id"), "signatures"))
 
@@ -195,9 +202,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = connected_components(links).select(F.col("node").alias("print"), "component")
 
     # Everything below concerns frequent classes only, counted before any line is joined.
-    counted = lines.groupBy("print").agg(F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("at"))
+    counted = lines.groupBy("print").agg(F.count("*").alias("n"), F.max("long").alias("long"), F.min(F.struct("id", "line")).alias("at"))
     counted = stored(counted.join(classes, "print", "left").withColumn("component", F.coalesce("component", "print")), "counted")
-    frequent = stored(counted.groupBy("component").agg(F.sum("n").alias("n"), F.min("at").alias("first")).where(F.col("n") > max_occurrences), "frequent")
+    frequent = stored(counted.groupBy("component").agg(F.sum("n").alias("n"), F.max("long").alias("long"), F.min("at").alias("first"))
+                      .where((F.col("n") > max_occurrences) | F.col("long") & (F.col("n") > 1)), "frequent")
     marked = stored(counted.select("print", "component").join(frequent, "component").select("print", "first"), "marked")
     repeated = (lines.select("id", "line", "print", "n_bytes").join(marked, "print").where(F.struct("id", "line") != F.col("first"))
                 .select("id", "line", "n_bytes", F.col("first.id").alias("origin")))

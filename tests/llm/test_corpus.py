@@ -184,6 +184,13 @@ def test_boilerplate_goes_from_documents_that_mostly_consist_of_it(spark):
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()} == set(range(11))
 
 
+def test_long_lines_go_from_their_second_occurrence_on(spark):
+    long, short = (" ".join(f"w{i}" for i in range(n)) for n in (51, 50))
+    rows = [(i, f"document {i} has a line of its own, number {i * 7919}\n{short}\n{long}") for i in range(3)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["lines"] for r in found} == {1: [2], 2: [2]}
+
+
 def test_stages_keep_rows_apart_that_share_an_id(spark):
     texts = [f"row {i} " + " ".join(f"w{i}x{k}" for k in range(30)) for i in range(4)]
     rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (6, None), (7, "")]
