@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
 # Words of test items in one automaton; about 100 MB in each Python worker.
@@ -178,35 +177,34 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
 
     Documents that test items cover beyond ``max_coverage`` of their words are dropped, all
     others are kept; those without a hit are returned as they are.  Each document is read once
-    per shard of the benchmark and never shuffled.
+    per shard of the benchmark and never shuffled.  All shards scan the original text, which is
+    cut after the last one, so neither the order of the items nor their number matters.
     """
-    place = docs.columns.index(text_col)
-    counted = docs.schema.fields + [T.StructField("__words", T.LongType()), T.StructField("__cut", T.LongType())]
+    place, names = docs.columns.index(text_col), docs.columns
+    marked = T.StructType([*docs.schema.fields, T.StructField("__hit_words", T.ArrayType(T.IntegerType()))])
 
-    def cut(shard: list[tuple[str, list[bytes]]], first: bool) -> Callable:
+    def scanned(shard: list[tuple[str, list[bytes]]], first: bool, last: bool) -> Callable:
         automaton = ItemAutomaton(shard, window)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 columns = batch.columns
+                earlier = [()] * batch.num_rows if first else columns.pop().to_pylist()
                 texts = columns[place].cast(pa.binary()).to_pylist()
-                sizes, cuts = [], []
-                for row, text in enumerate(texts):
-                    words = normalised_words(text) if text else []
-                    hit, _ = automaton.scan(words)
-                    if hit:
-                        texts[row] = without_words(text, set(hit))
-                    sizes.append(len(words))
-                    cuts.append(len(hit))
-                columns[place] = pa.array(texts, pa.binary()).cast(pa.string())
-                if first:
-                    columns += [pa.array(sizes, pa.int64()), pa.array(cuts, pa.int64())]
+                words = [normalised_words(text) if text else [] for text in texts]
+                hits = [{*before, *automaton.scan(w)[0]} for before, w in zip(earlier, words)]
+                if last:
+                    columns[place] = pa.array([without_words(t, hit) if hit else t for t, hit in zip(texts, hits)], pa.binary()).cast(pa.string())
+                    kept = [len(hit) <= max_coverage * len(w) for hit, w in zip(hits, words)]
+                    yield pa.RecordBatch.from_arrays(columns, names).filter(pa.array(kept, pa.bool_()))
                 else:
-                    columns[-1] = pc.add(columns[-1], pa.array(cuts, pa.int64()))
-                yield pa.RecordBatch.from_arrays(columns, [f.name for f in counted])
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(map(sorted, hits), pa.list_(pa.int32()))], marked.names)
         return apply
 
-    out = docs
-    for number, shard in enumerate(_shards(benchmark, item_col, item_text_col)):
-        out = out.mapInArrow(cut(shard, number == 0), T.StructType(counted))
-    return out.where(F.col("__cut") <= max_coverage * F.col("__words")).drop("__words", "__cut")
+    out, shards = docs, _shards(benchmark, item_col, item_text_col)
+    shard, first = next(shards), True
+    while shard is not None:
+        following = next(shards, None)
+        out = out.mapInArrow(scanned(shard, first, following is None), docs.schema if following is None else marked)
+        shard, first = following, False
+    return out

@@ -96,6 +96,18 @@ def test_benchmark_hits_and_removal(spark):
     assert set(left) == {1, 3, 4} and "FIVE" not in left[1] and left[1].startswith("x")
 
 
+def test_removal_does_not_depend_on_how_items_are_dealt(spark, monkeypatch):
+    passage = [f"p{i}" for i in range(14)]
+    items = [("short", " ".join(passage[5:7])), ("long", " ".join(passage)), ("other", "not in any text")]
+    own = [f"w{i}" for i in range(20)]
+    rows = spark.createDataFrame([(1, " ".join(own[:10] + passage + own[10:])), (2, " ".join(own[:13] + passage)), (3, None)], "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id string, text string").coalesce(1)
+    for words in (1, 1000):
+        monkeypatch.setattr(decontamination, "SHARD_WORDS", words)
+        left = {r["doc_id"]: r["text"] for r in decontamination.decontaminated(rows, bench).collect()}
+        assert left.keys() == {1, 3} and left[1].split() == own
+
+
 def test_toxicity_separates_made_up_insults():
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 8))) for _ in range(500)]
