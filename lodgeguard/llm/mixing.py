@@ -85,7 +85,7 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
                    .withColumn("fine", F.floor(F.col("key") * RANGES * RANGES)), "keyed")
 
     budgets = targets.select("source_id", "source_size", "target", "epochs", "budget")
-    ends = (F.col("start") < F.col("budget")) & (F.col("start") + F.col("words") > F.col("budget"))
+    ends = (F.col("start") < F.col("budget")) & (F.col("start") + F.col("words") >= F.col("budget"))
     coarse = _budget_ranges(keyed, "coarse", F.lit(0).cast("long")).join(F.broadcast(budgets), "source_id").where(ends)
     # One range per source holds the end of its budget; only that range is looked at more closely.
     inside = keyed.join(F.broadcast(coarse.select("source_id", "coarse", "start")), ["source_id", "coarse"])

@@ -127,6 +127,12 @@ def test_mix_meets_targets(docs):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_budget_that_ends_with_a_document(spark):
+    rows = [(i, "word", "a") for i in range(300)] + [(i, "two words", "b") for i in range(300, 400)]
+    taken = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("doc_id < 300").collect()
+    assert sum(r["taken"] for r in taken) == round(taken[0]["target"]) < 300
+
+
 def test_secrets_inside_encodings():
     secret = "token=abcd1234efgh"  # made up
     packed = base64.b64encode(gzip.compress(secret.encode())).decode()
