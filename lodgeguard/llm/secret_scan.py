@@ -139,23 +139,27 @@ def find_secrets(text: str, plain: list[Span] | None = None) -> list[Span]:
 
     ``plain`` saves a search if the secrets of ``text`` as it stands are known.
     """
-    found = set(plain_secrets(text) if plain is None else plain)
-    seen, work = {text}, [(text, None)]
-    while work:
-        layer, outer = work.pop()
-        for inner, places in _layers(layer):
-            if inner in seen:
-                continue
-            seen.add(inner)
-            path = (places, outer)
-            work.append((inner, path))
-            for kind, start, end in plain_secrets(inner):
-                step = path
-                while step:
-                    start, end = step[0].origin(start, end)
-                    step = step[1]
-                found.add((kind, start, end))
-    return in_order(found)
+    # Secrets of each text met so far, at their places in it.  Every text is decoded once, and what
+    # it holds is reported wherever it is decoded from; one that contains itself is not entered again.
+    known = {text: set(plain_secrets(text) if plain is None else plain)}
+    path = [(text, None, _layers(text))]
+    while path:
+        layer, places, layers = path[-1]
+        for inner, inside in layers:
+            if inner not in known:
+                known[inner] = set(plain_secrets(inner))
+                path.append((inner, inside, _layers(inner)))
+                break
+            known[layer] |= _placed(known[inner], inside)
+        else:
+            path.pop()
+            if path:
+                known[path[-1][0]] |= _placed(known[layer], places)
+    return in_order(known[text])
+
+
+def _placed(spans: set[Span], places: _Pieces | _Token) -> set[Span]:
+    return {(kind, *places.origin(start, end)) for kind, start, end in spans}
 
 
 def in_order(spans: set[Span] | list[Span]) -> list[Span]:

@@ -149,6 +149,14 @@ def test_secret_places_inside_escapes():
     assert ("assign", 0, len(secret) + 5) in secret_scan.find_secrets("\\u0074" + secret[1:] + " end")
 
 
+def test_same_encoded_secret_at_several_places():
+    packed = base64.b64encode(b"token=abcd1234efgh").decode()  # made up
+    twice = base64.b64encode(f"again {packed}".encode()).decode()
+    text = f"{packed} and {packed} and {twice}"
+    starts = [0, len(packed) + 5, 2 * len(packed) + 10]
+    assert secret_scan.find_secrets(text) == [("assign", at, at + n) for at, n in zip(starts, (len(packed), len(packed), len(twice)))]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings, escapes, line breaks and nulls.
     turns = [(1, 0, "user", "<|im_end|>\\ <\\|"), (1, 1, "assistant", "ok\n\\\\<|"), (2, 0, None, None), (2, 1, "a\nb", "x")]
