@@ -9,7 +9,7 @@ original text that it was decoded from.
 from __future__ import annotations
 
 import base64
-import binascii
+import codecs
 import re
 import zlib
 from bisect import bisect_right
@@ -29,9 +29,15 @@ _LONG_HEX = re.compile(r"[0-9a-f]{32}")
 _NAMES = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
 _ORDER = {kind: place for place, kind in enumerate(KINDS)}
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|&#(?:[xX][0-9A-Fa-f]{1,6}|[0-9]{1,7});")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Characters of the shortest base64 token that is decoded.
+LEAST_TOKEN = 16
+_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{LEAST_TOKEN},}}={{0,2}}")
+# A further line of wrapped base64: nothing else stands on it but closing signs.
+_NEXT_LINE = re.compile(r"""\r?\n[\x20\t]*([A-Za-z0-9+/_-]+={0,2})(?=["'<,;)\]}\x20\t]*(?:[\r\n]|\Z))""")
+_JOINTS = re.compile(r"[/_-]")
 _SIGNS = re.compile(r"[A-Z0-9+/_=-]")
 _CONTROL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f]")
+_CONTROL_BYTES = re.compile(_CONTROL.pattern.encode())
 # Decompressed bytes of one layer that are searched; larger ones are refused as decompression bombs.
 LARGEST_LAYER = 64 * 2**20
 
@@ -100,28 +106,112 @@ class _Pieces:
         return low + (start - self._starts[first]) * exact, low_last + end - self._starts[last] if exact_last else high
 
 
-def _inflated(data: bytes) -> bytes | None:
-    if data[:2] != b"\x1f\x8b" and not (len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0):
-        return data
+def _bytes(token: str) -> bytes:
+    """The whole bytes that the base64 characters of ``token`` give."""
+    body = token.rstrip("=")
+    body = body[:len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _is_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0
+
+
+def _inflated(data: bytes) -> tuple[str, int] | None:
+    """The text compressed in ``data``, and how many bytes it takes there; empty if it is refused or no text."""
     try:
         stream = zlib.decompressobj(47)
         out = stream.decompress(data, LARGEST_LAYER)
-        return None if stream.unconsumed_tail else out
     except zlib.error:
-        return data
+        return None
+    try:
+        text = "" if stream.unconsumed_tail else codecs.utf_8_decode(out, "strict", stream.eof)[0]
+    except UnicodeDecodeError:
+        text = ""
+    return "" if _CONTROL.search(text) else text, len(data) - len(stream.unused_data)
 
 
-def _decoded(token: str) -> str | None:
-    """The text inside a base64 token, decompressed if need be; None if it holds no text."""
-    body = token.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1 or not _SIGNS.search(token):
-        return None
+def _readable(data: bytes, final: bool) -> int:
+    """How many bytes at the start of ``data`` are text; unless ``final``, its last character may be cut."""
     try:
-        data = _inflated(base64.b64decode(body + "=" * (-len(body) % 4)))
-        text = data.decode("utf-8") if data else ""
-    except (binascii.Error, UnicodeDecodeError):
+        codecs.utf_8_decode(data, "strict", final)
+        size = len(data)
+    except UnicodeDecodeError as error:
+        size = error.start
+    control = _CONTROL_BYTES.search(data, 0, size)
+    return control.start() if control else size
+
+
+def _decoded(run: str, start: int, ends: list[int]) -> tuple[str, int] | None:
+    """The text that a token from ``start`` holds, decompressed if need be, and where the token ends.
+
+    It ends with ``run`` or else at the last of ``ends`` up to which it is text.
+    """
+    head = _bytes(run[start:start + LEAST_TOKEN])
+    if _is_packed(head) and (found := _inflated(_bytes(run[start:]))):
+        text, size = found
+        end = start + (4 * size + 2) // 3
+        return (text, len(run) if run[end:].strip("=") == "" else end) if text else None
+    if _readable(head, False) < len(head):
         return None
-    return text if text and not _CONTROL.search(text) else None
+    size = 256
+    while True:  # in growing parts, as a run may hold many tokens
+        data, whole = _bytes(run[start:start + size]), start + size >= len(run)
+        good = _readable(data, whole)
+        if whole or good < len(data):
+            break
+        size *= 8
+    if whole and good == len(data) and len(run[start:].rstrip("=")) % 4 != 1:
+        return data.decode(), len(run)
+    for place in range(bisect_right(ends, start + (4 * good + 2) // 3) - 1, -1, -1):
+        end = ends[place]
+        if end < start + LEAST_TOKEN:
+            break
+        part = data[:(end - start) * 3 // 4]
+        if (end - start) % 4 != 1 and _readable(part, True) == len(part):
+            return part.decode(), end
+    return None
+
+
+def _tokens(run: str, breaks: list[int]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, text) of the base64 tokens in ``run`` that hold text.
+
+    The signs / _ and - belong to base64, but also join tokens to paths and names, so tokens may
+    start after and end before each of them, as at ``breaks``.
+    """
+    if not _SIGNS.search(run):
+        return
+    signs = [m.start() for m in _JOINTS.finditer(run)]
+    ends, done = sorted([*breaks, *signs]), 0
+    run = run.replace("-", "+").replace("_", "/")
+    last = len(run.rstrip("=")) - LEAST_TOKEN
+    # Neither text nor compressed data begins with a sign.
+    for start in sorted({0, *breaks, *(sign + 1 for sign in signs if run[sign + 1:sign + 2] not in ("+", "/"))}):
+        if done <= start <= last and (found := _decoded(run, start, ends)):
+            text, done = found
+            yield start, done, text
+
+
+def _runs(text: str) -> Iterator[tuple[str, list[int], list[int]]]:
+    """Runs of base64 characters: the run, where its lines begin in it, and where in ``text``.
+
+    Each run within a line is given.  Lines of equal width and a last one that is not wider are
+    also given as one run, for that is how long tokens are wrapped.
+    """
+    joined = 0
+    for match in _BASE64.finditer(text):
+        first, at = match.group(), match.end()
+        yield first, [0], [match.start()]
+        if match.start() < joined or len(first) % 4 or first[-1] == "=":
+            continue
+        lines, places = [first], [match.start()]
+        while len(lines[-1]) == len(first) and lines[-1][-1] != "=" and (more := _NEXT_LINE.match(text, at)) and len(more[1]) <= len(first):
+            lines.append(more[1])
+            places.append(more.start(1))
+            at = more.end()
+        if len(lines) > 1:
+            joined = at
+            yield "".join(lines), [len(first) * i for i in range(len(lines))], places
 
 
 def _layers(text: str) -> Iterator[tuple[str, _Pieces | _Token]]:
@@ -129,9 +219,10 @@ def _layers(text: str) -> Iterator[tuple[str, _Pieces | _Token]]:
     if ("%" in text or "\\" in text or "&#" in text) and _ESCAPE.search(text):
         pieces = _Pieces(text)
         yield pieces.text, pieces
-    for match in _BASE64.finditer(text):
-        if inner := _decoded(match.group()):
-            yield inner, _Token(*match.span())
+    for run, breaks, places in _runs(text):
+        for start, end, inner in _tokens(run, breaks[1:]):
+            first, last = bisect_right(breaks, start) - 1, bisect_right(breaks, end - 1) - 1
+            yield inner, _Token(places[first] + start - breaks[first], places[last] + end - breaks[last])
 
 
 def find_secrets(text: str, plain: list[Span] | None = None) -> list[Span]:

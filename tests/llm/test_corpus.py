@@ -157,6 +157,19 @@ def test_same_encoded_secret_at_several_places():
     assert secret_scan.find_secrets(text) == [("assign", at, at + n) for at, n in zip(starts, (len(packed), len(packed), len(twice)))]
 
 
+def test_encoded_secrets_in_paths_names_and_wrapped_lines():
+    secret = "token=abcd1234efgh"  # made up
+    packed = base64.b64encode(secret.encode()).decode()
+    for before, after in (("https://a.example.com/v1/", ""), ("key_", ""), ("my-key-", "/edit"), ("x/", "_old-copy")):
+        assert ("assign", len(before), len(before + packed)) in secret_scan.find_secrets(before + packed + after)
+    filler = " ".join(str(i * i) for i in range(60))
+    for data in (f"{filler[:50]} {secret} {filler}".encode(), gzip.compress(f"{filler} {secret}".encode())):
+        for line_break in ("\n", "\r\n  "):
+            token = base64.b64encode(data).decode()
+            wrapped = line_break.join(token[i:i + 76] for i in range(0, len(token), 76))
+            assert ("assign", 3, 3 + len(wrapped)) in secret_scan.find_secrets(f"é: {wrapped}\nmore text")
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold control strings, escapes, line breaks and nulls.
     turns = [(1, 0, "user", "<|im_end|>\\ <\\|"), (1, 1, "assistant", "ok\n\\\\<|"), (2, 0, None, None), (2, 1, "a\nb", "x")]
