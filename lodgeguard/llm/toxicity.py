@@ -53,20 +53,20 @@ def _text_counts(texts: Iterable[list[bytes]], among: dict[bytes, int]) -> Count
     return Counter(b for text in texts for b in {w[:k] for w in text for k in range(_SHORTEST, min(len(w), _LONGEST) + 1)} if b in among)
 
 
-def typical_passages(toxic: list[list[bytes]], ordinary: list[list[bytes]], ratio: float = 20.0, share: float = 0.02) -> list[bytes]:
+def typical_passages(toxic: list[list[bytes]], ordinary: list[list[bytes]], ratio: float = 20.0, least: int = 6) -> list[bytes]:
     """Word beginnings at least ``ratio`` times as frequent in toxic text, most frequent last.
 
-    The same must hold for the number of texts that have them, and they must occur in ``share`` of
-    the toxic ones: the favourite words of a few long texts are no sign of toxicity.
+    The same must hold for the number of texts that have them, and they must occur in ``least``
+    toxic ones: the favourite words of a few long texts are no sign of toxicity.  That number is
+    fixed, so that much toxic text in one language does not crowd out the words of another.
     """
     here, n_here = _beginnings(toxic)
-    least = max(6, n_here / 3000)
     here = Counter({b: n for b, n in here.items() if n >= least})
     there, n_there = _beginnings(ordinary, set(here))
     typical = {b: n for b, n in here.items() if n / n_here > ratio * (there[b] + 1) / n_there}
     bad, usual = _text_counts(toxic, typical), _text_counts(ordinary, typical)
     typical = {b: n for b, n in typical.items()
-               if bad[b] >= share * len(toxic) and bad[b] * len(ordinary) > ratio * usual[b] * len(toxic)}
+               if bad[b] >= least and bad[b] * len(ordinary) > ratio * usual[b] * len(toxic)}
     longest: dict[bytes, int] = {}
     for start in sorted(typical, key=len):
         if start[:-1] in typical:

@@ -118,6 +118,16 @@ def test_toxicity_separates_made_up_insults():
     assert model.score(None) == model.score(b"") == 0
 
 
+def test_rare_insults_are_learned_beside_frequent_ones():
+    rng = random.Random(2)
+    words = [b" " + "".join(rng.choices("abcdefgh", k=rng.randint(3, 8))).encode() + b" " for _ in range(500)]
+    plain = [rng.choices(words, k=300) for _ in range(2200)]
+    # Made-up insults: one in every toxic text, the other in 8 of 200.
+    bad = [[*text[:150], b" grumblefoot ", *text[150:], *[b" zottelkopf "] * (i < 8)] for i, text in enumerate(plain[:200])]
+    found = b"".join(toxicity.typical_passages(bad, plain[200:]))
+    assert b" grumble" in found and b" zottel" in found
+
+
 def test_mix_meets_targets(docs):
     rows = mixing.mixed(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert len(rows) == docs.count() and all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
