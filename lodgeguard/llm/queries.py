@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lodgeguard.llm.decontamination import benchmark_hits
+from lodgeguard.llm.filter_audit import filter_interactions, text_failures
 from lodgeguard.llm.line_dedup import repeated_lines, without_lines
 from lodgeguard.llm.mixing import mixed
 from lodgeguard.llm.ngram_join import similarity_classes
@@ -99,3 +100,11 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
     digests = without_lines(docs, found).select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), _sha256(text).alias("kept_sha256"))
     return digests.join(removed, "doc_id", "left").select("doc_id", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "n_bytes", "kept_sha256")
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they may run."""
+    tables = TableSet(spark, data_dir)
+    labels = (tables.table("labels").groupBy(F.col("doc_id").alias("id"))
+              .agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")))
+    return filter_interactions(text_failures(tables.table("documents")).join(labels, "id", "left"))
