@@ -28,36 +28,45 @@ HOTEL_COLUMNS = ["Id"] + [name for name, _ in HOTEL_FIELDS]
 
 
 def payload_objects(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per JSON object element of each message value, as column ``element`` (VARIANT)."""
+    """One row per JSON object element of each message value: ``element`` (VARIANT) and its ``place`` in the value."""
     return (messages
-            .select(*keep, F.explode(payload_elements(value)).alias("element"))
+            .select(*keep, F.posexplode(payload_elements(value)).alias("place", "element"))
             .where(is_object("element")))
 
 
-def _spark_type(inferred: str) -> str:
-    """Read type for a field whose values were inferred as ``inferred`` (a variant schema type)."""
-    t = inferred.upper()
-    if t.startswith("DECIMAL") or t in ("DOUBLE", "FLOAT"):
-        return "double"
-    if t in ("BIGINT", "INT", "SMALLINT", "TINYINT"):
-        return "bigint"
-    if t == "BOOLEAN":
-        return "boolean"
-    return "string"
+def payload_schema(messages: DataFrame, value: str = "value", id_field: str = "Id") -> DataFrame:
+    """Every top-level field of the JSON objects in all messages: its type and how often it is sent.
 
-
-def infer_payload_fields(messages: DataFrame, value: str = "value") -> dict[str, str]:
-    """Field names and read types found across all JSON objects of all messages.
-
-    Inference is one distributed aggregate over every message (not a sample):
-    each object is split into its fields and the value types of each field are
-    merged.  Only the small per-field result reaches the driver.
+    Columns: ``field`` (the name exactly as sent), ``inferred_type``, ``object_count`` (objects that have the
+    field) and ``null_count`` (those where it is null).  The type is the narrowest of boolean, bigint, double
+    and string that holds all values; a field that is always null is a string.  Ids may be sent as quoted digits.
+    """
+    kind = F.schema_of_variant("v")
+    number = kind.rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    quoted = (F.col("field") == id_field) & F.coalesce(F.try_variant_get("v", "$", "string").rlike(r"^-?[0-9]+\z"), F.lit(False))
+    whole = (kind == "BIGINT") | ((kind == "STRING") & quoted)
+    sent = (payload_objects(messages, value)
+            .select(F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("field", "v"))
+            .select("field", F.when(F.col("v").isNull() | (kind == "VOID"), "null").when(kind == "BOOLEAN", "boolean")
+                    .when(whole, "bigint").when(number, "double").otherwise("string").alias("kind")))
+
+    def count(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind)
+    filled = F.count_if(F.col("kind") != "null")
+    inferred = (F.when(filled == 0, "string").when(count("boolean") == filled, "boolean").when(count("bigint") == filled, "bigint")
+                .when(count("bigint") + count("double") == filled, "double").otherwise("string"))
+    return sent.groupBy("field").agg(inferred.alias("inferred_type"), F.count(F.lit(1)).alias("object_count"), count("null").alias("null_count"))
+
+
+def infer_payload_fields(messages: DataFrame, value: str = "value", names: list[str] | None = None) -> dict[str, str]:
+    """Types of the payload fields (or of those in ``names`` only), inferred from every message and not from a sample.
+
+    Payloads that use data as field names can have any number of fields, so name the fields that are needed.
     """
-    fields = (payload_objects(messages, value)
-              .select(F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("field", "v"))
-              .groupBy("field")
-              .agg(F.schema_of_variant_agg("v").alias("inferred")))
-    return {row["field"]: _spark_type(row["inferred"]) for row in fields.collect()}
+    fields = payload_schema(messages, value)
+    if names is not None:
+        fields = fields.where(F.col("field").isin(names))
+    return {row["field"]: row["inferred_type"] for row in fields.collect()}
 
 
 def hotel_rows(messages: DataFrame, fields: list[tuple[str, str]] | None = None, value: str = "value",
@@ -92,17 +101,21 @@ def json_payload_table(messages: DataFrame, fields: list[tuple[str, str]] | None
 
 
 def hotel_table(messages: DataFrame, infer: bool = True, value: str = "value") -> DataFrame:
-    """The hotel dimension with the seven hotel fields, checking first that payloads carry an ``Id``.
+    """The hotel dimension: ``Id``, a 64-bit integer, and the seven hotel fields.
 
-    With ``infer`` the field set is inferred from every payload; a topic whose
-    payloads have no ``Id`` field at all cannot be joined to bookings and is
-    reported as an error rather than silently keeping every booking.
+    With ``infer`` each field has the type inferred from every payload, so coordinates sent as words stay
+    readable as text; only coordinates that are all whole numbers are read as doubles.  A topic whose payloads
+    have no ``Id`` field at all cannot be joined to bookings and is reported as an error rather than
+    silently keeping every booking.
     """
-    if infer:
-        found = infer_payload_fields(messages, value)
-        if "Id" not in found:
-            raise ValueError("no hotel payload carries an Id field; the hotel topic is empty or unreadable")
-    return hotel_rows(messages, value=value)
+    if not infer:
+        return hotel_rows(messages, value=value)
+    found = infer_payload_fields(messages, value, HOTEL_COLUMNS)
+    if "Id" not in found:
+        raise ValueError("no hotel payload carries an Id field; the hotel topic is empty or unreadable")
+    types = [(name, found.get(name, usual)) for name, usual in HOTEL_FIELDS]
+    fields = [(name, usual if (inferred, usual) == ("bigint", "double") else inferred) for (name, inferred), (_, usual) in zip(types, HOTEL_FIELDS)]
+    return hotel_rows(messages, fields, value)
 
 
 def _has_hotel(elements: Column) -> Column:

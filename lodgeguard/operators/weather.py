@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeguard.functions.dates import calendar_date
 from lodgeguard.functions.text import element_field, utf8_text
+from lodgeguard.operators.gaps import CHECK_IN
 from lodgeguard.operators.hotels import payload_objects
+from lodgeguard.operators.places import nearest_places
+from lodgeguard.sources.intermediate import stored
 
 # Format of the files that topic dumps write: one JSON object with the field ``value`` per line.
 DUMP_FORMAT = "json"
@@ -70,3 +74,34 @@ def payload_export(messages: DataFrame, path: str, value: str = "value") -> Data
 def read_weather_dump(spark: SparkSession, path: str) -> DataFrame:
     """The values of a weather dump folder."""
     return spark.read.schema("value string").format(DUMP_FORMAT).load(path)
+
+
+def temperature_readings(messages: DataFrame) -> DataFrame:
+    """Distinct temperature readings: lat, lng, weather_date and avg_tmpr_c, all known.
+
+    Producer retries, which send a reading again, count once.
+    """
+    read = weather_payload_table(messages).select("lat", "lng", calendar_date("wthr_date").alias("weather_date"), "avg_tmpr_c")
+    return read.dropna().distinct()
+
+
+def daily_temperatures(readings: DataFrame) -> DataFrame:
+    """Per place and day: number of readings, and their mean, least and greatest temperature."""
+    celsius = F.col("avg_tmpr_c")
+    return (readings.select("lat", "lng", "weather_date", "avg_tmpr_c").distinct().groupBy("lat", "lng", "weather_date")
+            .agg(F.count(F.lit(1)).alias("reading_count"), F.avg(celsius).alias("mean_tmpr_c"), F.min(celsius).alias("min_tmpr_c"), F.max(celsius).alias("max_tmpr_c")))
+
+
+def with_weather(stays: DataFrame, readings: DataFrame, max_km: float = 500, check_in: str = CHECK_IN) -> DataFrame:
+    """``stays`` with the weather of the nearest place on their check-in day: distance_km and avg_tmpr_c.
+
+    ``stays`` has Latitude, Longitude and ``check_in``.  The temperature is the mean of the place's readings of
+    that day.  Both are null without a place within ``max_km``, a date or coordinates.  Hotels have few
+    places and days against their bookings, so the search runs over distinct places and days.
+    """
+    dated = stays.withColumn("__day", calendar_date(check_in))
+    asked = dated.select(F.col("__day").alias("weather_date"), F.col("Latitude").alias("lat"), F.col("Longitude").alias("lng")).dropna().distinct()
+    near = nearest_places(stored(asked, "hotel_days"), stored(daily_temperatures(readings), "daily"), "weather_date", max_km)
+    near = near.select(F.col("weather_date").alias("__day"), F.col("lat").alias("Latitude"), F.col("lng").alias("Longitude"),
+                       "distance_km", F.col("place.mean_tmpr_c").alias("avg_tmpr_c"))
+    return dated.join(near, ["__day", "Latitude", "Longitude"], "left").select(*stays.columns, "distance_km", "avg_tmpr_c")

@@ -10,16 +10,20 @@ band is 2 to 29 days unless stated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lodgeguard.ml.flag_prediction import hotel_flag_prediction as predict_hotel_flags
-from lodgeguard.operators import gaps, hotels as hotel_ops, reports, staging, vacancy, validation, weather
+from lodgeguard.operators import gaps, history, hotels as hotel_ops, occupancy, reports, staging, vacancy, validation, weather
 from lodgeguard.plans.booking_job import run_booking_job
+from lodgeguard.plans.booking_update import store_valid_bookings, update_valid_bookings
+from lodgeguard.plans.hotel_history import HotelHistory
 from lodgeguard.plans.topic_dump import run_topic_dump
 from lodgeguard.session import new_work_dir
 from lodgeguard.sources.tables import TableSet
-from lodgeguard.sources.topics import decode_messages, topic_snapshot
+from lodgeguard.sources.topics import decode_messages, topic_snapshot, topic_stream
 from lodgeguard.streaming.booking_stream import BookingStream
 from lodgeguard.streaming.topic_streams import read_weather_dump, start_hotel_table_feed, start_weather_dump
+from lodgeguard.streaming.weather_table import WeatherTable
 
 HOTEL_TOPIC = "hotels"
 WEATHER_TOPIC = "weather"
@@ -49,6 +53,12 @@ def load_hotel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_snapshot(spark, HOTEL_TOPIC, tables.path("hotel_messages"))
 
 
+def load_all_hotel_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel topic with the messages that reached it after the snapshot."""
+    tables = _tables(spark, data_dir)
+    return topic_snapshot(spark, HOTEL_TOPIC, tables.table("hotel_messages").unionByName(tables.table("hotel_updates")))
+
+
 # Booking validation ---------------------------------------------------------
 
 def valid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +188,22 @@ def hotel_vacant_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return vacancy.hotel_vacant_periods(load_bookings(spark, data_dir))
 
 
+def hotel_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rooms taken in one night at each hotel, when this first happened and on how many nights."""
+    return occupancy.hotel_peak_occupancy(load_bookings(spark, data_dir))
+
+
+def guest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's stays joined into trips across hotels, with the nights that were booked twice."""
+    return occupancy.guest_trips(load_bookings(spark, data_dir))
+
+
+def hotel_at_booking_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booking with the hotel record that was valid when it was made, so that renames leave past reports alone."""
+    versions = history.hotel_versions(history.sent_hotels(load_all_hotel_messages(spark, data_dir)))
+    return history.hotel_at_booking_time(load_bookings(spark, data_dir), versions)
+
+
 def stale_staging_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging folders that stopped runs left beside their output, with size and age, from a storage listing."""
     return staging.stale_staging_folders(_tables(spark, data_dir).table("storage_listing"))
@@ -207,9 +233,12 @@ def repeated_hotel_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotel_republish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between the copies of each republished hotel, later updates of the topic included."""
-    tables = _tables(spark, data_dir)
-    messages = tables.table("hotel_messages").unionByName(tables.table("hotel_updates"))
-    return hotel_ops.hotel_republish_changes(hotel_ops.hotel_rows(topic_snapshot(spark, HOTEL_TOPIC, messages)))
+    return hotel_ops.hotel_republish_changes(hotel_ops.hotel_rows(load_all_hotel_messages(spark, data_dir)))
+
+
+def hotel_payload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the hotel payloads with its inferred type and how often it is sent, to notice changed producers."""
+    return hotel_ops.payload_schema(load_all_hotel_messages(spark, data_dir))
 
 
 def decode_weather_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,6 +267,30 @@ def booking_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.written
 
 
+def booking_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid booking with the weather at the place nearest to its hotel on the day of check-in."""
+    hotels = load_hotels(spark, data_dir)
+    kept = validation.valid_bookings(load_bookings(spark, data_dir), hotels).select("id", "hotel_id", "srch_ci")
+    read = weather.with_weather(validation.enrich_bookings(kept, hotels), weather.temperature_readings(load_weather(spark, data_dir)))
+    return read.select("id", "hotel_id", "srch_ci", "Country", "City", "distance_km", "avg_tmpr_c")
+
+
+def hotel_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of the hotel topic's snapshot, bring it up to date with later messages, and return it."""
+    job = HotelHistory(spark, new_work_dir(spark, "hotel-history"))
+    job.add(load_hotel_messages(spark, data_dir))
+    job.add(topic_snapshot(spark, HOTEL_TOPIC, _tables(spark, data_dir).path("hotel_updates")))
+    return job.read()
+
+
+def booking_validation_update(spark: SparkSession, data_dir: str, since: str = "2017-01-01") -> DataFrame:
+    """Store the valid bookings made before ``since``, bring them up to date with the others, and return what changed."""
+    bookings, hotels = load_bookings(spark, data_dir), load_hotels(spark, data_dir)
+    is_new = F.col("date_time") >= since
+    table = store_valid_bookings(bookings.where(~is_new), hotels, f"{new_work_dir(spark, 'booking-update')}/valid_bookings")
+    return update_valid_bookings(table, bookings, is_new, hotels)
+
+
 def weather_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weather dump into a fresh text folder; returns the values read back from it."""
     tables = _tables(spark, data_dir)
@@ -277,3 +330,10 @@ def weather_dump_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     start_weather_dump(spark, _tables(spark, data_dir).stream_path("weather_messages"), f"{work}/values", f"{work}/checkpoint",
                        topic=WEATHER_TOPIC).awaitTermination()
     return read_weather_dump(spark, f"{work}/values")
+
+
+def weather_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep daily temperatures per place over the weather topic; returns the table once the topic is consumed."""
+    job = WeatherTable(spark, new_work_dir(spark, "weather-daily-stream"))
+    job.start(topic_stream(spark, WEATHER_TOPIC, _tables(spark, data_dir).stream_path("weather_messages"))).awaitTermination()
+    return job.read()
