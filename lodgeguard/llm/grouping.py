@@ -41,16 +41,46 @@ def _without_spare(shared: DataFrame, spare: DataFrame) -> DataFrame:
     return ranked.join(spare, "id").where(~spared)
 
 
+def _compared(grouped: DataFrame, values: Callable[[DataFrame], DataFrame], compare: Callable[[Members, Members | None], Links]) -> DataFrame:
+    """What ``compare`` finds in the groups (centre, id), as rows of centre, a and b.
+
+    A group of any size is cut into blocks of bounded size, and each pair of blocks is a row of its
+    own, so no task holds a whole group.
+    """
+    sizes = stored(grouped.groupBy("centre").agg(F.count("*").alias("n")).where("n > 1")
+                   .select("centre", F.ceil(F.col("n") / BLOCK).alias("n_blocks")), "sizes")
+    members = grouped.join(sizes, "centre", "left_semi").select("id").distinct()
+    held = stored(values(broadcast_if_small(stored(members, "members"))), "values")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other")
+    rows = (grouped.join(sizes, "centre").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")).select("centre", "id", "block", other)
+            .join(held, "id").groupBy("centre", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+            .agg(F.collect_list(F.struct("block", "id", "value")).alias("members")).select("centre", "first", "members"))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                members = batch.column(2)[row].values
+                in_first = members.field("block").to_numpy() == batch.column(1)[row].as_py()
+                left, right = ((part.field("id").to_numpy(), part.field("value")) for part in (pa.concat_arrays([members.filter(pa.array(mask))]) for mask in (in_first, ~in_first)))
+                if len(left[0]):
+                    a, b = compare(left, right if len(right[0]) else None)
+                    centre = np.full(len(a), batch.column(0)[row].as_py())
+                    yield pa.RecordBatch.from_arrays([pa.array(centre, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["centre", "a", "b"])
+    return rows.mapInArrow(compared, "centre long, a long, b long")
+
+
 def links_in_groups(signed: DataFrame, values: Callable[[DataFrame], DataFrame],
-                    compare: Callable[[Members, Members | None], Links], spare: DataFrame | None = None) -> DataFrame:
+                    compare: Callable[[Members, Members | None], Links], spare: DataFrame | None = None,
+                    outlines: Callable[[DataFrame], DataFrame] | None = None,
+                    may_link: Callable[[Members, Members | None], Links] | None = None) -> DataFrame:
     """Links (a, b) that connect all similar items.
 
     ``signed`` has id and signatures; any two similar items share a signature.  Items sharing one
     form a group, named by its smallest id.  ``values`` gives (id, value) for a table of ids, and
-    ``compare`` finds spanning links within a block of (ids, values) or between two blocks.  A
-    group of any size is cut into blocks of bounded size, and each pair of blocks is a row of its
-    own, so no task holds a whole group.  ``spare`` (id, spare) may tell how many signatures of a
-    kind an item can do without, as an array of that number times ``KINDS`` plus the kind.
+    ``compare`` finds spanning links within a block of (ids, values) or between two blocks.
+    ``spare`` (id, spare) may tell how many signatures of a kind an item can do without, as an array of
+    that number times ``KINDS`` plus the kind.  If ``values`` are large, ``outlines`` may give smaller
+    ones and ``may_link`` the items (twice) that could have a link by them; only these are then compared.
     """
     sharing = Window.partitionBy("signature")
     shared = (signed.select("id", F.explode("signatures").alias("signature"))
@@ -59,22 +89,6 @@ def links_in_groups(signed: DataFrame, values: Callable[[DataFrame], DataFrame],
     if spare is not None:
         shared = _without_spare(shared, spare)
     grouped = stored(shared.select("centre", "id").distinct(), "groups")
-    sizes = stored(grouped.groupBy("centre").agg(F.count("*").alias("n")).where("n > 1")
-                   .select("centre", F.ceil(F.col("n") / BLOCK).alias("n_blocks")), "sizes")
-    members = grouped.join(sizes, "centre", "left_semi").select("id").distinct()
-    held = stored(values(broadcast_if_small(stored(members, "members"))), "values")
-    blocks = stored(grouped.join(sizes, "centre").join(held, "id")
-                    .groupBy("centre", "n_blocks", F.pmod(F.xxhash64("id"), "n_blocks").alias("block"))
-                    .agg(F.collect_list(F.struct("id", "value")).alias("members")), "blocks")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other")
-    pairs = (blocks.where("n_blocks > 1").select("*", other)
-             .groupBy("centre", F.least("block", "other"), F.greatest("block", "other"))
-             .agg(F.collect_list("members").alias("blocks")).where("size(blocks) > 1").select("blocks"))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                members = [(block.values.field("id").to_numpy(), block.values.field("value")) for block in batch.column(0)[row].values]
-                a, b = compare(members[0], members[1] if len(members) > 1 else None)
-                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-    return stored(blocks.select(F.array("members").alias("blocks")).union(pairs).mapInArrow(compared, "a long, b long"), "links")
+    if outlines is not None:
+        grouped = stored(_compared(grouped, outlines, may_link).select("centre", F.col("a").alias("id")).distinct(), "open_groups")
+    return stored(_compared(grouped, values, compare).select("a", "b"), "links")

@@ -9,10 +9,12 @@ threshold.  The join is exact and never lists all pairs of a group of similar do
    sharing a signature form a group, named by the smallest of them.  There are a few more parts
    than needed, so each document can spare its most frequent signatures, which are mostly those
    of common phrases.
-2. **Token-group matrix.**  Groups are cut into blocks of bounded size, and a block's row of the
+2. **Outlines.**  Most documents of a group share a common phrase only.  Counting tokens by ranges of
+   their values bounds the overlap of two sets, which rules these out before any token set is moved.
+3. **Token-group matrix.**  Groups are cut into blocks of bounded size, and a block's row of the
    matrix is the union of its members' tokens.  A document opens another block only if its overlap
    with that union could still reach the threshold; members of opened blocks are compared exactly.
-3. **Classes.**  A pair of blocks returns a spanning forest of its links, not the links
+4. **Classes.**  A pair of blocks returns a spanning forest of its links, not the links
    themselves, and the forests are joined into connected components.
 
 Documents with null text, or text without words, have an empty set and are linked with nothing.
@@ -94,17 +96,65 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(values.view(np.int64))).cast(pa.list_(pa.int64()))
 
 
-def _signed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sized(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Size and print of every set, and the signatures that it can spare."""
+    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text, width) for text in batch.column(1).to_pylist()]
             prints = np.array([(s.sum(), (s * mix(s)).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
-            signed = [part_signatures(s, percent) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints[:, 0]), pa.array(prints[:, 1]),
-                 _lists([signatures for signatures, _ in signed]), pa.array([spare for _, spare in signed], pa.list_(pa.int64()))],
-                ["id", "n_shingles", "print_a", "print_b", "signatures", "spare"])
-    return docs.mapInArrow(sign, "id long, n_shingles long, print_a long, print_b long, signatures array<long>, spare array<long>")
+                 pa.array([part_signatures(s, percent)[1] for s in sets], pa.list_(pa.int64()))], ["id", "n_shingles", "print_a", "print_b", "spare"])
+    return docs.mapInArrow(size, "id long, n_shingles long, print_a long, print_b long, spare array<long>")
+
+
+def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The signatures of every set.  They are many, so they go straight into the shuffle and are never stored."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = [part_signatures(shingle_set(text, width), percent)[0] for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(signed)], ["id", "signatures"])
+    return docs.mapInArrow(sign, "id long, signatures array<long>")
+
+
+def outline(tokens: np.ndarray) -> bytes:
+    """How many tokens fall in each of equal ranges of values: a sixteenth of the size of the set, or less."""
+    bits = max(len(tokens).bit_length() - 2, 2)
+    counts = np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _outlines(docs: DataFrame, width: int) -> DataFrame:
+    def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([outline(shingle_set(text, width)) for text in batch.column(1).to_pylist()], pa.binary())], ["id", "value"])
+    return docs.mapInArrow(outlined, "id long, value binary")
+
+
+def possible_partners(left: Members, right: Members | None, percent: int) -> Links:
+    """The sets of two blocks, or of one, that could be linked with another by their outlines.
+
+    Two sets share at most the smaller count of every range.
+    """
+    ids = left[0] if right is None else np.concatenate((left[0], right[0]))
+    counts = [np.frombuffer(value, np.uint8) for block in (left, right) if block is not None for value in block[1].to_pylist()]
+    total, n_ranges = np.array([c.sum(dtype=np.int64) for c in counts]), np.array([len(c) for c in counts])
+    alike = np.zeros((len(ids), len(ids)), bool)
+    for ranges in np.unique(n_ranges):
+        # The larger of two linked sets has more ranges by a bounded factor only; they are added up to match.
+        fewer = np.flatnonzero(n_ranges == ranges)
+        others = np.flatnonzero((n_ranges >= ranges) & (percent * n_ranges <= 200 * ranges))
+        folded = np.stack([counts[i].reshape(ranges, -1).sum(axis=1, dtype=np.uint16) for i in others])
+        for i in fewer:
+            most = np.minimum(folded, counts[i].astype(np.uint16)).sum(axis=1, dtype=np.int64)
+            alike[i, others] = (100 + percent) * most >= percent * (total[i] + total[others])
+    alike |= alike.T
+    if right is None:
+        np.fill_diagonal(alike, False)
+    else:
+        alike[:len(left[0]), :len(left[0])] = alike[len(left[0]):, len(left[0]):] = False
+    found = ids[alike.any(axis=1)]
+    return found, found
 
 
 def _token_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -173,13 +223,14 @@ def similarity_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shingles) and ``component_id`` (the smallest id reachable by links, itself included).
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    signed = stored(_signed(docs, width, percent), "signed")
+    signed = stored(_sized(docs, width, percent), "signed")
     prints = ["n_shingles", "print_a", "print_b"]
     sets = stored(signed.where("n_shingles > 0").groupBy(*prints).agg(F.min("id").alias("first")), "sets")
 
-    firsts = signed.join(broadcast_if_small(sets.select(F.col("first").alias("id"))), "id", "left_semi")
-    links = links_in_groups(firsts, lambda ids: _token_sets(docs.join(ids, "id", "left_semi"), width),
-                            lambda left, right: linked_sets(left, right, percent), signed.select("id", "spare"))
+    firsts = docs.join(broadcast_if_small(sets.select(F.col("first").alias("id"))), "id", "left_semi")
+    links = links_in_groups(_signatures(firsts, width, percent), lambda ids: _token_sets(docs.join(ids, "id", "left_semi"), width),
+                            lambda left, right: linked_sets(left, right, percent), signed.select("id", "spare"),
+                            lambda ids: _outlines(docs.join(ids, "id", "left_semi"), width), lambda left, right: possible_partners(left, right, percent))
     classes = connected_components(links).select(F.col("node").alias("first"), "component")
     named = stored(sets.join(classes, "first", "left")
                    .select(*prints, F.coalesce("component", "first").alias("component")), "classes")
