@@ -16,6 +16,8 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from lodgeguard.llm.storage import small_batches
+
 # Words of test items in one automaton; about 100 MB in each Python worker.
 SHARD_WORDS = 200_000
 # Words are runs of ASCII letters, digits and all non-ASCII bytes, A-Z lower-cased.
@@ -141,7 +143,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         automaton = ItemAutomaton(shard, window)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 words = [normalised_words(text) if text else [] for text in batch.column(1).to_pylist()]
                 found = [automaton.scan(w) for w in words]
                 yield pa.RecordBatch.from_arrays(
@@ -187,7 +189,7 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
         automaton = ItemAutomaton(shard, window)
 
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 columns = batch.columns
                 earlier = [()] * batch.num_rows if first else columns.pop().to_pylist()
                 texts = columns[place].cast(pa.binary()).to_pylist()

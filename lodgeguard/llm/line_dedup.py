@@ -18,7 +18,7 @@ from lodgeguard.llm.components import connected_components
 from lodgeguard.llm.grouping import Links, Members, forest, links_in_groups
 from lodgeguard.llm.hashing import mix, shingle_set
 from lodgeguard.llm.ngram_join import similarity_classes
-from lodgeguard.llm.storage import broadcast_if_small
+from lodgeguard.llm.storage import broadcast_if_small, small_batches
 from lodgeguard.sources.intermediate import stored
 from lodgeguard.llm.suffix_dedup import RangeHashes
 
@@ -144,7 +144,7 @@ def _by_document(repeated: DataFrame) -> DataFrame:
 
 def _sketches(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             least = [np.sort(shingle_set(text, 5).view(np.int64))[:SKETCH] for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(least, pa.list_(pa.int64()))], ["id", "sketch"])
     return docs.mapInArrow(sketch, "id long, sketch array<long>")

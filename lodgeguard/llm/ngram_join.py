@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, functions as F
 from lodgeguard.llm.components import connected_components
 from lodgeguard.llm.grouping import KINDS, Links, Members, forest, links_in_groups
 from lodgeguard.llm.hashing import mix, shingle_set
-from lodgeguard.llm.storage import broadcast_if_small
+from lodgeguard.llm.storage import broadcast_if_small, small_batches
 from lodgeguard.sources.intermediate import stored
 
 # Columns of the incidence matrix multiplied at a time, which bounds memory for long texts.
@@ -99,7 +99,7 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 def _sized(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Size and print of every set, and the signatures that it can spare."""
     def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_set(text, width) for text in batch.column(1).to_pylist()]
             prints = np.array([(s.sum(), (s * mix(s)).sum()) for s in sets], np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -111,7 +111,7 @@ def _sized(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The signatures of every set.  They are many, so they go straight into the shuffle and are never stored."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             signed = [part_signatures(shingle_set(text, width), percent)[0] for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(signed)], ["id", "signatures"])
     return docs.mapInArrow(sign, "id long, signatures array<long>")
@@ -126,7 +126,7 @@ def outline(tokens: np.ndarray) -> bytes:
 
 def _outlines(docs: DataFrame, width: int) -> DataFrame:
     def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([outline(shingle_set(text, width)) for text in batch.column(1).to_pylist()], pa.binary())], ["id", "value"])
     return docs.mapInArrow(outlined, "id long, value binary")
 
@@ -159,7 +159,7 @@ def possible_partners(left: Members, right: Members | None, percent: int) -> Lin
 
 def _token_sets(docs: DataFrame, width: int) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), _lists([shingle_set(text, width) for text in batch.column(1).to_pylist()])], ["id", "value"])
     return docs.mapInArrow(tokens, "id long, value array<long>")

@@ -1,13 +1,25 @@
-"""Joins between whole texts and small tables."""
+"""Joins between whole texts and small tables, and reading texts in small pieces."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from lodgeguard.sources.intermediate import stored
 
 # Largest table that is sent to every executor, measured as text.
 BROADCAST_BYTES = 32 * 2**20
+# Texts that a Python worker takes apart at a time; their words take many times the memory of the text.
+TEXTS = 256
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``TEXTS`` rows."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(start, TEXTS)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
