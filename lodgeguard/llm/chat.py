@@ -59,8 +59,8 @@ def chat_segments(rows: DataFrame, template: ChatTemplate = ChatTemplate(), id_c
     def segments(turn: Column) -> Column:
         def segment(text: Column, loss: Column) -> Column:
             return F.struct(text.alias("text"), loss.alias("loss"))
-        # A line break ends the role, so one inside a role is escaped too.
-        role = F.replace(escaped(turn["role"]), F.lit("\n"), F.lit("\\\n"))
+        # A line break ends the role, so one inside a role is written as a backslash and an n.
+        role = F.replace(escaped(turn["role"]), F.lit("\n"), F.lit("\\n"))
         return F.array(segment(F.concat(F.lit(template.start), role, F.lit("\n")), F.lit(False)),
                        segment(escaped(turn["text"]), turn["role"].isin(*template.learned)),
                        segment(F.lit(template.end), F.lit(False)))
@@ -83,8 +83,10 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
     parts = F.split(formatted, "\\Q" + template.start + "\\E")
 
     def turn(part: Column) -> Column:
-        role = F.regexp_extract(part, r"(?s)^((?:\\.|[^\\\n])*)\n", 1)
+        role = F.substring_index(part, "\n", 1)
         begin = F.length(role) + 2
         text = F.substring(part, begin, F.length(part) - F.length(role) - 1 - len(template.end))
-        return F.struct(unescaped(role).alias("role"), unescaped(text).alias("text"))
+        # Between escaped backslashes, a backslash and an n are a line break.
+        lines = F.transform(F.split(role, r"\\\\"), lambda plain: F.replace(F.replace(plain, F.lit("\\n"), F.lit("\n")), F.lit("\\|"), F.lit("|")))
+        return F.struct(F.array_join(lines, "\\").alias("role"), unescaped(text).alias("text"))
     return F.transform(F.slice(parts, F.lit(2), F.size(parts)), turn)

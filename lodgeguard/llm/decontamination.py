@@ -16,7 +16,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from lodgeguard.llm.storage import small_batches
+from lodgeguard.llm.storage import free_name, small_batches
 
 # Words of test items in one automaton; about 100 MB in each Python worker.
 SHARD_WORDS = 200_000
@@ -178,12 +178,12 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     """``docs`` with test-item passages cut out; same columns.
 
     Documents that test items cover beyond ``max_coverage`` of their words are dropped, all
-    others are kept; those without a hit are returned as they are.  Each document is read once
+    others are kept; those without a hit, null and empty texts among them, are returned as they are.  Each document is read once
     per shard of the benchmark and never shuffled.  All shards scan the original text, which is
     cut after the last one, so neither the order of the items nor their number matters.
     """
     place, names = docs.columns.index(text_col), docs.columns
-    marked = T.StructType([*docs.schema.fields, T.StructField("__hit_words", T.ArrayType(T.IntegerType()))])
+    marked = T.StructType([*docs.schema.fields, T.StructField(free_name(docs, "__hit_words"), T.ArrayType(T.IntegerType()))])
 
     def scanned(shard: list[tuple[str, list[bytes]]], first: bool, last: bool) -> Callable:
         automaton = ItemAutomaton(shard, window)

@@ -18,7 +18,7 @@ from lodgeguard.llm.components import connected_components
 from lodgeguard.llm.grouping import Links, Members, forest, links_in_groups
 from lodgeguard.llm.hashing import mix, shingle_set
 from lodgeguard.llm.ngram_join import similarity_classes
-from lodgeguard.llm.storage import broadcast_if_small, small_batches
+from lodgeguard.llm.storage import broadcast_if_small, free_name, small_batches
 from lodgeguard.sources.intermediate import stored
 from lodgeguard.llm.suffix_dedup import RangeHashes
 
@@ -183,7 +183,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     class is boilerplate only if it has more than ``max_occurrences`` lines; a class of longer lines
     is from the second line on.  All but its first line (by id and place) are repeated, whatever
     share of a document they make up.
-    Shorter lines than ``min_bytes`` are never repeated.  Only documents with lines to remove have a row.
+    Shorter lines than ``min_bytes`` are never repeated.  Only documents with lines to remove have a row, so
+    null and empty texts have none.
 
     With ``copy_percent``, lines stay whose first occurrence is in a near copy of the document, one
     that shares so many of its 5-word shingles.  A later removal of near duplicates then still
@@ -216,8 +217,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the given lines (a stored table) removed from their texts; all rows and columns stay."""
-    gone = broadcast_if_small(repeated).select(F.col(id_col).alias("__id"), F.col("lines").alias("__lines"))
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("__lines", i))
-    return (docs.join(gone, docs[id_col] == gone["__id"], "left")
-            .withColumn(text_col, F.when(F.col("__lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+    own, lines = free_name(docs, "__id"), free_name(docs, "__lines")
+    gone = broadcast_if_small(repeated).select(F.col(id_col).alias(own), F.col("lines").alias(lines))
+    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(lines, i))
+    return (docs.join(gone, F.col(id_col) == F.col(own), "left")
+            .withColumn(text_col, F.when(F.col(lines).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
             .select(docs.columns))

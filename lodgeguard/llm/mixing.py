@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from lodgeguard.llm.storage import free_name
 from lodgeguard.sources.intermediate import stored
 
 # Key ranges per level of the prefix sum; two levels split a source into RANGES ** 2 ranges.
@@ -109,12 +110,15 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
 def materialised(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The mixed corpus: a row for each time a document is taken, with its ``epoch``, from 1.
 
-    Documents that are not taken have no row.  A document taken in part keeps the first words.
+    Documents that are not taken have no row.  A document taken in part keeps the first words.  If
+    ``docs`` has a column ``epoch``, the new one is named ``epoch_``.
     """
-    taken = mix.select(F.col(id_col).alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken")).where("__taken > 0")
-    epochs = F.sequence(F.lit(1), F.ceil(F.col("__taken") / F.col("__size")).cast("int"))
-    words = (F.col("__taken") - (F.col("epoch") - 1) * F.col("__size")).cast("int")
+    own, size, taken, epoch = (free_name(docs, name) for name in ("__id", "__size", "__taken", "epoch"))
+    # The mix has a row for each document, so it is never small: the texts are shuffled, but not sorted.
+    used = mix.select(F.col(id_col).alias(own), F.col("size").alias(size), F.col("taken").alias(taken)).where(F.col(taken) > 0).hint("shuffle_hash")
+    epochs = F.sequence(F.lit(1), F.ceil(F.col(taken) / F.col(size)).cast("int"))
+    words = (F.col(taken) - (F.col(epoch) - 1) * F.col(size)).cast("int")
     first_words = F.array_join(F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, words), " ")
-    return (docs.join(taken, docs[id_col] == taken["__id"]).withColumn("epoch", F.explode(epochs))
-            .withColumn(text_col, F.when(words >= F.col("__size"), F.col(text_col)).otherwise(first_words))
-            .select(*docs.columns, "epoch"))
+    return (docs.join(used, F.col(id_col) == F.col(own)).withColumn(epoch, F.explode(epochs))
+            .withColumn(text_col, F.when(words >= F.col(size), F.col(text_col)).otherwise(first_words))
+            .select(*docs.columns, epoch))

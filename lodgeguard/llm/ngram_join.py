@@ -72,7 +72,7 @@ def part_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, lis
     while size * percent <= n * 100:
         number, size = size_class(size)
         differences = max_difference(size, percent)
-        parts = differences + 1 + differences // 8
+        parts = differences + 1 + differences // 4
         part = ((scattered >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         order = np.argsort(part, kind="stable")
         part = part[order]

@@ -117,18 +117,25 @@ def _is_packed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and (data[0] * 256 + data[1]) % 31 == 0
 
 
-def _inflated(data: bytes) -> tuple[str, int] | None:
-    """The text compressed in ``data``, and how many bytes it takes there; empty if it is refused or no text."""
+def _inflated(run: str, start: int) -> tuple[str, int] | None:
+    """The text compressed in ``run`` from ``start`` on, and how many bytes it takes there; empty if it is refused or no text.
+
+    The run is read in growing parts, as most of what looks compressed turns out not to be after a few bytes.
+    """
+    stream, out, left, read, size = zlib.decompressobj(47), [], LARGEST_LAYER, 0, 256
     try:
-        stream = zlib.decompressobj(47)
-        out = stream.decompress(data, LARGEST_LAYER)
+        while start < len(run) and left > 0 and not stream.eof:
+            data = _bytes(run[start:start + size])
+            out.append(stream.decompress(data, left))
+            left, read, start, size = left - len(out[-1]), read + len(data), start + size, size * 4
     except zlib.error:
         return None
     try:
-        text = "" if stream.unconsumed_tail else codecs.utf_8_decode(out, "strict", stream.eof)[0]
+        refused = stream.unconsumed_tail or left <= 0 and not stream.eof
+        text = "" if refused else codecs.utf_8_decode(b"".join(out), "strict", stream.eof)[0]
     except UnicodeDecodeError:
         text = ""
-    return "" if _CONTROL.search(text) else text, len(data) - len(stream.unused_data)
+    return "" if _CONTROL.search(text) else text, read - len(stream.unused_data)
 
 
 def _readable(data: bytes, final: bool) -> int:
@@ -148,7 +155,7 @@ def _decoded(run: str, start: int, ends: list[int]) -> tuple[str, int] | None:
     It ends with ``run`` or else at the last of ``ends`` up to which it is text.
     """
     head = _bytes(run[start:start + LEAST_TOKEN])
-    if _is_packed(head) and (found := _inflated(_bytes(run[start:]))):
+    if _is_packed(head) and (found := _inflated(run, start)):
         text, size = found
         end = start + (4 * size + 2) // 3
         return (text, len(run) if run[end:].strip("=") == "" else end) if text else None

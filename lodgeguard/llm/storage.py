@@ -32,20 +32,29 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if size <= BROADCAST_BYTES else df
 
 
-def with_row_ids(docs: DataFrame, id_col: str = "doc_id", row_col: str = "__row") -> DataFrame:
-    """``docs`` with ``row_col``, an integer that no two rows share: the id where it is unique.
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added if ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_ids(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
+    """``docs`` with an integer that no two rows share, and the name of that column: the id where it is unique.
 
     Rows whose id is null or repeated get numbers above all ids.  Only these rows are stored, so
     that their numbers stay the same when a lost task runs again.
     """
+    row_col = free_name(docs, "__row")
     counts = docs.groupBy(F.col(id_col).alias("__id")).count()
     shared = stored(counts.where("__id is null or count > 1").select("__id"), "shared_ids")
     if shared.isEmpty():
-        return docs.withColumn(row_col, F.col(id_col).cast("long"))
+        return docs.withColumn(row_col, F.col(id_col).cast("long")), row_col
     known = broadcast_if_small(shared.where("__id is not null"))
     highest = docs.agg(F.max(F.col(id_col).cast("long"))).first()[0] or 0
     same = docs[id_col] == known["__id"]
     unclear = docs.where(F.col(id_col).isNull()).unionByName(docs.join(known, same, "left_semi"))
     unclear = stored(unclear.withColumn(row_col, F.monotonically_increasing_id() + F.lit(max(highest, 0) + 1)), "shared_rows")
     clear = docs.where(F.col(id_col).isNotNull()).join(known, same, "left_anti").withColumn(row_col, F.col(id_col).cast("long"))
-    return clear.unionByName(unclear)
+    return clear.unionByName(unclear), row_col

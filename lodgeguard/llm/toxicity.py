@@ -8,6 +8,7 @@ hold: without it, zstandard stores such short inputs raw and all lengths are ali
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -129,7 +130,9 @@ class CompressionClassifier:
     def score(self, text: bytes | None) -> float:
         """0 to 1; ``TOXIC`` is reached exactly at the calibrated evidence."""
         evidence = self.evidence(text) if text else 0
-        return evidence / (evidence + self.threshold * (1 - TOXIC) / TOXIC)
+        score = evidence / (evidence + self.threshold * (1 - TOXIC) / TOXIC)
+        # Rounding must not move a text across the threshold.
+        return max(score, TOXIC) if evidence >= self.threshold else min(score, math.nextafter(TOXIC, 0))
 
 
 def fit_classifier(toxic: list[bytes], ordinary: list[bytes]) -> CompressionClassifier:
