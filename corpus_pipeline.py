@@ -6,7 +6,7 @@ them are settled as near duplicates are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeguard.llm.decontamination import decontaminated
 from lodgeguard.llm.line_dedup import repeated_lines, without_lines
@@ -29,16 +29,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that recur across the corpus; near copies stay alike, to be dropped as such."""
-    rows = with_row_ids(docs)
-    repeated = stored(repeated_lines(rows, id_col="__row", copy_percent=NEAR_PERCENT), "repeated")
-    return without_lines(rows, repeated, id_col="__row").select(docs.columns)
+    rows, row = with_row_ids(docs)
+    repeated = stored(repeated_lines(rows, id_col=row, copy_percent=NEAR_PERCENT), "repeated")
+    return without_lines(rows, repeated, id_col=row).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates."""
-    rows = with_row_ids(docs)
-    kept = similarity_classes(rows, id_col="__row", width=5, percent=NEAR_PERCENT).where("component_id = __row").select("__row")
-    return rows.join(broadcast_if_small(stored(kept, "kept")), "__row", "left_semi").select(docs.columns)
+    rows, row = with_row_ids(docs)
+    kept = similarity_classes(rows, id_col=row, width=5, percent=NEAR_PERCENT).where(F.col("component_id") == F.col(row)).select(row)
+    return rows.join(broadcast_if_small(stored(kept, "kept")), row, "left_semi").select(docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,10 +48,10 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mixed corpus: a row for each time a document is taken, with its epoch."""
-    rows = with_row_ids(docs)
-    quality = label_quality(spark, data_dir).withColumnRenamed("doc_id", "__row")
-    mix = mixed(rows, id_col="__row", quality=quality)
-    return materialised(rows, stored(mix, "mix"), id_col="__row").drop("__row")
+    rows, row = with_row_ids(docs)
+    quality = label_quality(spark, data_dir).withColumnRenamed("doc_id", row)
+    mix = mixed(rows, id_col=row, quality=quality)
+    return materialised(rows, stored(mix, "mix"), id_col=row).drop(row)
 
 
 STAGES = [
