@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from lodgeguard.llm.components import connected_components
 from lodgeguard.llm.storage import broadcast_if_small
 from lodgeguard.sources.intermediate import stored
 
-# Members of one block of a group, on average.
-BLOCK = 64
+# Members of one block of a group, on average; outlines are small, so more of them are compared at a time.
+BLOCK, OUTLINED = 256, 1024
+# How often the members of large groups are dealt anew to join near copies.
+ROUNDS = 3
 # Signatures may tell their kind, a number below this, in their last bits.
 KINDS = 64
 
@@ -41,21 +44,8 @@ def _without_spare(shared: DataFrame, spare: DataFrame) -> DataFrame:
     return ranked.join(spare, "id").where(~spared)
 
 
-def _compared(grouped: DataFrame, values: Callable[[DataFrame], DataFrame], compare: Callable[[Members, Members | None], Links]) -> DataFrame:
-    """What ``compare`` finds in the groups (centre, id), as rows of centre, a and b.
-
-    A group of any size is cut into blocks of bounded size, and each pair of blocks is a row of its
-    own, so no task holds a whole group.
-    """
-    sizes = stored(grouped.groupBy("centre").agg(F.count("*").alias("n")).where("n > 1")
-                   .select("centre", F.ceil(F.col("n") / BLOCK).alias("n_blocks")), "sizes")
-    members = grouped.join(sizes, "centre", "left_semi").select("id").distinct()
-    held = stored(values(broadcast_if_small(stored(members, "members"))), "values")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other")
-    rows = (grouped.join(sizes, "centre").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks")).select("centre", "id", "block", other)
-            .join(held, "id").groupBy("centre", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-            .agg(F.collect_list(F.struct("block", "id", "value")).alias("members")).select("centre", "first", "members"))
-
+def _rows_compared(rows: DataFrame, compare: Callable[[Members, Members | None], Links]) -> DataFrame:
+    """What ``compare`` finds in rows of centre, first and members: within the block ``first``, or between it and the other one."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -69,6 +59,52 @@ def _compared(grouped: DataFrame, values: Callable[[DataFrame], DataFrame], comp
     return rows.mapInArrow(compared, "centre long, a long, b long")
 
 
+def _joined_in_blocks(grouped: DataFrame, values: Callable[[DataFrame], DataFrame], compare: Callable[[Members, Members | None], Links]) -> DataFrame | None:
+    """(id, component) of items in groups of more than one block, as far as single blocks show it; None without such groups.
+
+    In a large group of near copies almost any block is connected.  So each item is first compared within one
+    block only, and within others, dealt anew, in further rounds; only what this leaves apart is compared with all.
+    """
+    large = stored(grouped.groupBy("centre").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("centre"), "large_groups")
+    if large.isEmpty():
+        return None
+    own = stored(grouped.join(large, "centre", "left_semi").groupBy("id").agg(F.min("centre").alias("centre")), "members")
+    sizes = own.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
+    held = stored(values(broadcast_if_small(own.select("id"))), "values")
+    dealt = F.explode(F.transform(F.sequence(F.lit(1), F.lit(ROUNDS)), lambda turn: F.struct(turn.alias("turn"), F.pmod(F.xxhash64("id", turn), "n_blocks").alias("block"))))
+    rows = (own.join(sizes, "centre").select("centre", "id", dealt.alias("at")).select("centre", "id", "at.*").join(held, "id")
+            .groupBy("centre", "turn", F.col("block").alias("first")).agg(F.collect_list(F.struct("block", "id", "value")).alias("members")))
+    links = stored(_rows_compared(rows.select("centre", "first", "members"), compare).select("a", "b"), "joined")
+    return connected_components(links).withColumnRenamed("node", "id")
+
+
+def _compared(grouped: DataFrame, values: Callable[[DataFrame], DataFrame], compare: Callable[[Members, Members | None], Links],
+              labels: DataFrame | None, block_size: int) -> DataFrame:
+    """What ``compare`` finds in the groups (centre, id), as rows of centre, a and b.
+
+    A group of any size is cut into blocks of bounded size, and each pair of blocks is a row of its own, so
+    no task holds a whole group.  Items known to be connected, by ``labels``, are not compared again: of a large group, only
+    those outside its main component are, with all others.
+    """
+    own = grouped.withColumn("component", F.col("id")) if labels is None else (
+        grouped.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    main = F.max(F.struct("n", "component"))
+    sizes = stored(own.groupBy("centre", "component").agg(F.count("*").alias("n")).groupBy("centre").agg(F.sum("n").alias("n"), main.alias("main"))
+                   .where("main.n < n").select("centre", F.col("main.component").alias("main"), (F.col("n") <= block_size).alias("whole"),
+                                               F.ceil(F.col("main.n") / block_size).alias("main_blocks"), F.ceil((F.col("n") - F.col("main.n")) / block_size).alias("other_blocks")), "sizes")
+    members = grouped.join(sizes, "centre", "left_semi").select("id").distinct()
+    held = stored(values(broadcast_if_small(stored(members, "members"))), "values")
+    in_main, at = F.col("component") == F.col("main"), F.xxhash64("id")
+    zero = F.lit(0).cast("long")
+    block = F.when(F.col("whole"), zero).when(in_main, F.pmod(at, "main_blocks")).otherwise(F.col("main_blocks") + F.pmod(at, "other_blocks"))
+    others = F.sequence(F.when(in_main & ~F.col("whole"), F.col("main_blocks")).otherwise(zero),
+                        F.when(F.col("whole"), zero).otherwise(F.col("main_blocks") + F.col("other_blocks") - 1))
+    rows = (own.join(sizes, "centre").select("centre", "id", block.alias("block"), F.explode(others).alias("other"))
+            .join(held, "id").groupBy("centre", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+            .agg(F.collect_list(F.struct("block", "id", "value")).alias("members")).select("centre", "first", "members"))
+    return _rows_compared(rows, compare)
+
+
 def links_in_groups(signed: DataFrame, values: Callable[[DataFrame], DataFrame],
                     compare: Callable[[Members, Members | None], Links], spare: DataFrame | None = None,
                     outlines: Callable[[DataFrame], DataFrame] | None = None,
@@ -89,6 +125,8 @@ def links_in_groups(signed: DataFrame, values: Callable[[DataFrame], DataFrame],
     if spare is not None:
         shared = _without_spare(shared, spare)
     grouped = stored(shared.select("centre", "id").distinct(), "groups")
+    labels = _joined_in_blocks(grouped, values, compare)
     if outlines is not None:
-        grouped = stored(_compared(grouped, outlines, may_link).select("centre", F.col("a").alias("id")).distinct(), "open_groups")
-    return stored(_compared(grouped, values, compare).select("a", "b"), "links")
+        grouped = stored(_compared(grouped, outlines, may_link, labels, OUTLINED).select("centre", F.col("a").alias("id")).distinct(), "open_groups")
+    links = _compared(grouped, values, compare, labels, BLOCK).select("a", "b")
+    return stored(links if labels is None else links.union(labels.where("id != component")), "links")
