@@ -28,7 +28,7 @@ def distance_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> C
     return 2 * EARTH_KM * F.asin(F.least(F.lit(1.0), F.sqrt(chord)))
 
 
-def _cube(lat: Column, lng: Column, size_km: float) -> list[Column]:
+def cube(lat: Column, lng: Column, size_km: float) -> list[Column]:
     across = F.cos(F.radians(lat))
     return [F.floor(EARTH_KM * axis / size_km) for axis in (across * F.cos(F.radians(lng)), across * F.sin(F.radians(lng)), F.sin(F.radians(lat)))]
 
@@ -49,10 +49,10 @@ def nearest_places(points: DataFrame, places: DataFrame, on: str, max_km: float,
     found, left = None, points.where(F.col(lat).isNotNull() & F.col(lng).isNotNull() & F.col(on).isNotNull())
     around = F.sequence(F.lit(-1), F.lit(1))
     for size in steps:
-        cells = left.select(on, F.col(lat).alias("__lat"), F.col(lng).alias("__lng"), *[c.alias(n) for c, n in zip(_cube(F.col(lat), F.col(lng), size * WIDER), "xyz")])
+        cells = left.select(on, F.col(lat).alias("__lat"), F.col(lng).alias("__lng"), *[c.alias(n) for c, n in zip(cube(F.col(lat), F.col(lng), size * WIDER), "xyz")])
         for axis in "xyz":
             cells = cells.withColumn("step", F.explode(around)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
-        placed = places.select("*", *[c.alias(n) for c, n in zip(_cube(F.col(lat), F.col(lng), size * WIDER), "xyz")])
+        placed = places.select("*", *[c.alias(n) for c, n in zip(cube(F.col(lat), F.col(lng), size * WIDER), "xyz")])
         apart = distance_km(F.col("__lat"), F.col("__lng"), F.col(lat), F.col(lng))
         near = (cells.join(placed, [on, "x", "y", "z"]).withColumn("distance_km", apart).where(F.col("distance_km") <= size)
                 .groupBy(on, "__lat", "__lng").agg(F.min(F.struct("distance_km", lat, lng, F.struct(*others).alias("place"))).alias("best")))

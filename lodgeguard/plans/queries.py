@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeguard.functions.dates import calendar_date
 from lodgeguard.ml.flag_prediction import hotel_flag_prediction as predict_hotel_flags
 from lodgeguard.operators import gaps, history, hotels as hotel_ops, occupancy, reports, staging, vacancy, validation, weather
 from lodgeguard.plans.booking_job import run_booking_job
 from lodgeguard.plans.booking_update import store_valid_bookings, update_valid_bookings
+from lodgeguard.plans.guest_summaries import daily_summaries, guests_by_period as summarise_guests
 from lodgeguard.plans.hotel_history import HotelHistory
+from lodgeguard.plans.restart import rerun_after_stop
 from lodgeguard.plans.topic_dump import run_topic_dump
 from lodgeguard.session import new_work_dir
+from lodgeguard.sources.intermediate import stored
 from lodgeguard.sources.tables import TableSet
 from lodgeguard.sources.topics import decode_messages, topic_snapshot, topic_stream
 from lodgeguard.streaming.booking_stream import BookingStream
@@ -291,6 +295,21 @@ def booking_validation_update(spark: SparkSession, data_dir: str, since: str = "
     return update_valid_bookings(table, bookings, is_new, hotels)
 
 
+def booking_validation_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the booking job while it writes, run it again into the same folder, and return the readable rows."""
+    tables = _tables(spark, data_dir)
+    return rerun_after_stop(spark, tables.path("bookings"), tables.path("hotel_messages"), f"{new_work_dir(spark, 'booking-restart')}/valid_bookings",
+                            hotel_topic=HOTEL_TOPIC, bookings_format="parquet")
+
+
+def guests_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct guests and median travel distance per hotel country over weeks, months and years, from stored daily summaries."""
+    hotels = load_hotels(spark, data_dir)
+    kept = validation.valid_bookings(load_bookings(spark, data_dir), hotels).withColumn("day", calendar_date("srch_ci")).where("day is not null")
+    rows = validation.enrich_bookings(kept.select("hotel_id", "day", "user_id", "orig_destination_distance"), hotels)
+    return summarise_guests(stored(daily_summaries(rows), "daily-guests"))
+
+
 def weather_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weather dump into a fresh text folder; returns the values read back from it."""
     tables = _tables(spark, data_dir)

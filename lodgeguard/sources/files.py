@@ -17,6 +17,8 @@ from lodgeguard.sources import fs
 
 # Spark's Avro file format, by class name.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
+# What follows an output's name, before the name of the run, in the name of a staging folder.
+STAGING = ".staging-"
 
 
 def avro_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -76,8 +78,7 @@ def publish_atomically(df: DataFrame, path: str, by: str = "check_in_year", file
     target = path.rstrip("/")
     spark = df.sparkSession
     refuse_existing(spark, target)
-    parent, name = target.rsplit("/", 1)
-    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
+    staging = f"{target}{STAGING}{uuid.uuid4().hex[:12]}"
     fs.make_parent(spark, target)
     try:
         partitioned_sink(df, staging, by=by, mode="errorifexists", file_format=file_format)
@@ -92,5 +93,5 @@ def publish_atomically(df: DataFrame, path: str, by: str = "check_in_year", file
 def stale_staging_folders(spark: SparkSession, path: str) -> list[str]:
     """Staging folders left beside ``path`` by runs that stopped before publishing."""
     parent, name = path.rstrip("/").rsplit("/", 1)
-    prefix = f"_staging-{name}-"
+    prefix = f"{name}{STAGING}"
     return [f"{parent}/{n}" for n in fs.list_names(spark, parent) if n.startswith(prefix)]

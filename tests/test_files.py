@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from lodgeguard.plans import queries
+from lodgeguard.plans.restart import rerun_after_stop, stopped_run
 from lodgeguard.sources import files
 from tests import builders as b
 
@@ -42,7 +46,7 @@ def test_rerun_after_an_interrupted_write(spark, scratch):
     df = spark.createDataFrame([(1, "2020-01-02", None, 5, 2020), (2, "2021-01-02", None, 6, 2021)], SCHEMA)
     target = f"{scratch}/out"
     # What a run killed mid-write leaves: a staging folder with part of the rows and no success marker.
-    leftover = f"{scratch}/_staging-out-killedrun"
+    leftover = f"{scratch}/out.staging-killedrun"
     df.where("check_in_year = 2020").write.partitionBy("check_in_year").format(files.AVRO).save(leftover)
     files.fs.remove_own(spark, f"{leftover}/_SUCCESS")
     assert not files.fs.exists(spark, target)
@@ -86,3 +90,14 @@ def test_topic_dump_writes_every_value(spark, scratch):
     exported = run_topic_dump(spark, f"{scratch}/weather", f"{scratch}/dump")
     assert sorted(r["value"] for r in exported.collect()) == ["", "null", "two\nlines", '{"a":1}']
     assert spark.read.text(f"{scratch}/dump").count() == 4
+
+
+def test_stopped_run_is_found_and_run_again(spark, data_root, scratch):
+    tables, target = f"{data_root}/sf0.01", f"{scratch}/out"
+    settings = {"bookings_format": "parquet"}
+    stopped = stopped_run(spark, f"{tables}/bookings.parquet", f"{tables}/hotel_messages.parquet", target, **settings)
+    assert stopped == (not os.path.exists(target))
+    os.makedirs(f"{target}.staging-0abc")  # as a run that was killed leaves it
+    assert files.stale_staging_folders(spark, target) == [f"{target}.staging-0abc"]
+    again = rerun_after_stop(spark, f"{tables}/bookings.parquet", f"{tables}/hotel_messages.parquet", f"{scratch}/again", **settings)
+    assert again.count() == queries.valid_bookings(spark, tables).count()

@@ -2,41 +2,49 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
 from lodgeguard.operators import gaps, reports, validation
 from tests import builders as b
 
-# Made-up hotels.
-HOTELS = [
-    (501, "Lantern House", "PT", "Evora", "4 Rua do Poco", 38.571, -7.913, "eyd2"),
-    (502, "Quay Rooms", "IE", "Galway", "11 Dock Row", 53.270, -9.056, "gc6y"),
-    (503, "Pine Court", "FI", "Oulu", "2 Mantytie", 65.012, 25.465, "uet0"),
-    (504, "The Blue Door", "NZ", "Nelson", "77 Vale Street", -41.270, 173.283, "rbxh"),
-]
-
-
 def kept_ids(df) -> list[int]:
     return sorted(r["id"] for r in df.collect())
 
 
-def test_everything_is_kept(spark):
-    rows = [(11, "2022-02-27", "2022-03-02", 501), (12, "2022-02-28", "2022-03-01", 501), (13, "2022-03-01", "2022-03-02", 501),
-            (14, "2021-11-05", "2021-11-09", 502), (15, "2019-08-14", "2019-08-15", 503), (16, None, "2019-05-01", 504)]
-    out = validation.valid_bookings(b.bookings(spark, rows), b.hotels(spark, HOTELS))
-    assert out.columns == ["id", "srch_ci", "srch_co", "hotel_id", "check_in_year"]
-    assert {r["id"]: r["check_in_year"] for r in out.collect()} == {11: 2022, 12: 2022, 13: 2022, 14: 2021, 15: 2019, 16: None}
-
-
-def test_hotels_with_a_gap_in_the_band_are_removed(spark):
-    rows = [(21, "2022-02-25", "2022-02-26", 501), (22, "2022-03-03", "2022-03-05", 501),  # 6 days apart
-            (23, "2021-11-05", "2021-11-09", 502), (24, "2021-12-20", "2021-12-21", 502),  # 45 days apart
-            (25, "2019-08-14", "2019-08-15", 503), (26, "2019-09-05", "2019-09-06", 503),  # 22 days apart
-            (27, None, "2019-05-01", 504)]
-    out = validation.valid_bookings(b.bookings(spark, rows), b.hotels(spark, HOTELS))
-    assert kept_ids(out) == [23, 24, 27]
+def plainly_valid(rows: list[tuple], published: set[int]) -> Counter:
+    """The rows that validation keeps, with their year, worked out hotel by hotel."""
+    def day(text: str | None) -> date | None:
+        try:
+            return date(*map(int, text.split("-")))
+        except (AttributeError, TypeError, ValueError):
+            return None
+    flagged = set()
+    for hotel in published:
+        texts = sorted((r[1] or "" for r in rows if r[3] == hotel))
+        days = [day(text) for text in texts]
+        if any(a and c and 2 <= (c - a).days < 30 for a, c in zip(days, days[1:])):
+            flagged.add(hotel)
+    return Counter((*r, day(r[1]).year if day(r[1]) else None) for r in rows if r[3] not in flagged)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_random_bookings_equal_a_plain_version(spark, seed):
+    """Made-up bookings: hotels with close and distant check-ins, bad and unpadded dates, copies, unknown hotels."""
+    rng, rows = random.Random(seed), []
+    for i in range(500):
+        hotel = rng.choice([None, *range(60)])
+        begin = date(2018, 1, 1) + timedelta(days=rng.randrange(12) * (1 if (hotel or 0) % 3 else 45))
+        text = rng.choice([str(begin)] * 30 + [f"{begin.year}-{begin.month}-{begin.day}", "2018-02-30", "2018/01/04", "", None])
+        rows.append((i, text, str(begin + timedelta(days=1)), hotel))
+    rows += rng.sample(rows, 20)
+    published = set(range(50))
+    found = validation.valid_bookings(b.bookings(spark, rows).repartition(3), b.hotels(spark, [b.hotel(i) for i in published]))
+    expected = plainly_valid(rows, published)
+    assert Counter(map(tuple, found.collect())) == expected and 50 < sum(expected.values()) < len(rows)
 
 
 # (case, copies of the hotel record, check-ins, violations, kept, counted)
