@@ -56,6 +56,9 @@ def _rows_compared(rows: DataFrame, compare: Callable[[Members, Members | None],
                     a, b = compare(left, right if len(right[0]) else None)
                     centre = np.full(len(a), batch.column(0)[row].as_py())
                     yield pa.RecordBatch.from_arrays([pa.array(centre, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["centre", "a", "b"])
+                del members, left, right
+            del batch
+            pa.default_memory_pool().release_unused()
     return rows.mapInArrow(compared, "centre long, a long, b long")
 
 

@@ -16,10 +16,15 @@ TEXTS = 256
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``TEXTS`` rows."""
+    """The same rows in batches of at most ``TEXTS`` rows.
+
+    Python workers live on after their task, so they hand back the memory of each batch.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS):
             yield batch.slice(start, TEXTS)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
