@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgeguard.functions.dates import calendar_date
 from lodgeguard.ml.flag_prediction import hotel_flag_prediction as predict_hotel_flags
+from lodgeguard.ml.recommendation import last_bookings, recommended_hotels
 from lodgeguard.operators import gaps, history, hotels as hotel_ops, occupancy, reports, staging, vacancy, validation, weather
 from lodgeguard.plans.booking_job import run_booking_job
 from lodgeguard.plans.booking_update import store_valid_bookings, update_valid_bookings
@@ -310,6 +311,19 @@ def guests_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_guests(stored(daily_summaries(rows), "daily-guests"))
 
 
+def known_hotel_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid bookings of published hotels, each id once."""
+    hotels = load_hotels(spark, data_dir)
+    kept = validation.valid_bookings(load_bookings(spark, data_dir), hotels)
+    return kept.join(stored(validation.published_ids(hotels), "published"), "hotel_id", "left_semi").dropDuplicates(["id"])
+
+
+def hotel_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hotels that each customer is likeliest to book next; every customer's last booking is left out, to measure by."""
+    bookings = stored(known_hotel_bookings(spark, data_dir).select("id", "user_id", "hotel_id", "date_time", "user_location_country"), "known-bookings")
+    return recommended_hotels(bookings.join(stored(last_bookings(bookings), "last-bookings"), "id", "left_anti"))
+
+
 def weather_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the weather dump into a fresh text folder; returns the values read back from it."""
     tables = _tables(spark, data_dir)
