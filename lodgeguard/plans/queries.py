@@ -344,7 +344,7 @@ def booking_validation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the city report over the bookings file stream; returns it once the stream is consumed."""
     tables = _tables(spark, data_dir)
-    job = BookingStream(spark, new_work_dir(spark, "country-report-stream"))
+    job = BookingStream(spark, new_work_dir(spark, "country-report-stream"), keep_bookings=False)
     job.run_available(tables.stream("bookings"))
     return job.bookings_by_city(load_hotels(spark, data_dir))
 

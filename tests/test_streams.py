@@ -6,6 +6,7 @@ from collections import Counter
 
 from lodgeguard.operators import hotels as hotel_ops
 from lodgeguard.operators import reports, validation
+from lodgeguard.streaming import booking_stream
 from lodgeguard.streaming.booking_stream import BookingStream
 from lodgeguard.streaming.topic_streams import read_weather_dump, start_hotel_table_feed, start_weather_dump
 from tests import builders as b
@@ -50,6 +51,21 @@ def test_booking_stream_restarts_and_retracts(spark, scratch):
     assert Counter(tuple(r) for r in job.valid_bookings(hotels, schema).collect()) == expected
 
 
+def test_counts_merge_and_reads_show_one_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(booking_stream, "MERGE_EVERY", 2)
+    inbox, job = f"{scratch}/inbox", BookingStream(spark, f"{scratch}/work", keep_bookings=False)
+    assert job.last_batch() == -1 and job.current_counts().count() == 0
+    for index, rows in enumerate(BATCHES):
+        write_batch(spark, inbox, index, rows)
+        job.run_available(stream_of(spark, inbox))
+        # A batch that runs again after a failure is not counted twice.
+        job._add(b.bookings(spark, rows), index)
+        for until in range(index + 1):
+            seen = Counter((r[3], r[1]) for batch in BATCHES[:until + 1] for r in batch)
+            assert {(r[0], r[1]): r[3] for r in job.current_counts(until).collect()} == seen
+    assert job._last("merged") == 1 and job.last_batch() == 2
+
+
 def test_topic_streams_resume_exactly_once(spark, scratch):
     values = [b.hotel_json(b.hotel(i)) for i in range(6)] + ["junk", None]
     source = f"{scratch}/topic"
