@@ -51,8 +51,8 @@ def listed_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def mine_bad_tokens(pages: DataFrame, min_support: float = 0.001, min_confidence: float = 0.6, min_pages: int = 5) -> DataFrame:
     """Token combinations (rule, tokens) that mark bad pages, from columns tokens and bad.
 
-    A rule covers at least ``min_support`` of the labelled pages and ``min_pages`` pages, and at
-    least ``min_confidence`` of the pages that it covers are bad.
+    The bad pages that a rule covers are at least ``min_support`` of the labelled pages, at least
+    ``min_pages``, and at least ``min_confidence`` of all that it covers.
     """
     baskets = stored(pages.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(_BAD))).otherwise(F.col("tokens")).alias("items")), "baskets")
     count = baskets.count()
@@ -62,18 +62,22 @@ def mine_bad_tokens(pages: DataFrame, min_support: float = 0.001, min_confidence
     mined = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
     rules = stored(mined.where(F.col("consequent")[0] == _BAD).select(F.array_sort("antecedent").alias("tokens"))
                    .withColumn("rule", F.xxhash64("tokens")), "rules")
-    # A rule says nothing new if one of its tokens already makes a rule alone.
-    single = rules.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"))
-    implied = (rules.where(F.size("tokens") > 1).select("rule", F.explode("tokens").alias("token"))
-               .join(single, "token", "left_semi").select("rule").distinct())
-    return rules.join(implied, "rule", "left_anti").select("rule", "tokens")
+    # A rule says nothing new if some of its tokens make a rule already.
+    longer = covered(rules.select(F.col("rule").alias("longer"), "tokens"), rules, "longer").where("longer != rule")
+    return rules.join(longer.select(F.col("longer").alias("rule")), "rule", "left_anti")
 
 
-def matched_pages(pages: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:
-    """Ids of pages (columns ``id_col`` and tokens) that hold all tokens of some rule."""
-    index = rules.select("rule", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
-    return (pages.select(id_col, F.explode("tokens").alias("token")).join(index, "token")
-            .groupBy(id_col, "rule", "needed").count().where("count = needed").select(id_col).distinct())
+def covered(rows: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:
+    """(``id_col``, rule) for every row of ``id_col`` and tokens that holds all tokens of a rule.
+
+    In the inverted index each rule stands under one token only, the one that fewest rules have, so
+    that tokens which most rows share open few rules.
+    """
+    tokens = rules.select("rule", F.explode("tokens").alias("token"))
+    filed = (tokens.join(tokens.groupBy("token").count(), "token").groupBy("rule").agg(F.min(F.struct("count", "token"))["token"].alias("token"))
+             .join(rules.select("rule", F.col("tokens").alias("needed")), "rule"))
+    return (rows.select(id_col, "tokens", F.explode("tokens").alias("token")).join(stored(filed, "rule-index"), "token")
+            .where(F.size(F.array_except("needed", "tokens")) == 0).select(id_col, "rule"))
 
 
 def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
@@ -86,7 +90,7 @@ def judged_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], id_c
     parts = pages.select(F.col(id_col), url_host(url).alias("host"), url_path(url).alias("path"))
     tokens = parts.select(id_col, url_tokens(F.col("host"), F.col("path")).alias("tokens"))
     mined = stored(mine_bad_tokens(tokens.join(labels.where("bad is not null"), id_col)), "mined")
-    blocked = stored(matched_pages(tokens, mined, id_col).withColumn("matched", F.lit(True)), "matched")
+    blocked = stored(covered(tokens, mined, id_col).select(id_col).distinct().withColumn("matched", F.lit(True)), "matched")
     rule = listed_rule(F.col("host"), F.col("path"), rules)
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     return (parts.withColumn("rule", rule).join(blocked, id_col, "left")
