@@ -120,9 +120,9 @@ def valid_enriched_bookings(bookings: DataFrame, hotels: DataFrame, min_gap: int
     """Enriched bookings of unflagged hotels: the rows that feed the count reports.
 
     Flagged hotels are removed before gaps are computed, as about half of all
-    bookings may be theirs.
+    bookings may be theirs.  The check-in steps serve both, so they are stored.
     """
-    steps = check_in_steps(bookings, hotel_key, check_in, booking_id)
+    steps = stored(check_in_steps(bookings, hotel_key, check_in, booking_id), "steps")
     flagged = flagged_hotel_ids(steps, hotels, min_gap, max_gap, hotel_key, check_in)
     kept = exclude_flagged_hotels(bookings, flagged, hotel_key)
     kept_steps = exclude_flagged_hotels(steps, flagged, hotel_key)

@@ -4,7 +4,7 @@
 2. Read the whole hotel topic, earliest to latest, and decode the hotel
    dimension; the payload fields are first inferred from every message, and a
    topic without any ``Id`` field stops the job.
-3. Build the check-in steps and the flagged hotel set once, and materialise
+3. Build the check-in steps and the flagged hotel set once, and store
    both in the shared checkpoint folder: the reports and the output then see
    one consistent snapshot of the topic, and a lost executor recomputes from
    those files rather than rereading the sources.
@@ -66,7 +66,7 @@ def run_booking_job(spark: SparkSession, bookings_path: str, hotel_source, outpu
     hotels = hotel_ops.hotel_table(messages, infer=True).checkpoint()
 
     steps = gap_ops.check_in_steps(bookings).checkpoint()
-    flagged = validation.flagged_hotel_ids(steps, hotels, min_gap, max_gap).checkpoint()
+    flagged = validation.flagged_hotel_ids(steps, hotels, min_gap, max_gap)  # stored already
 
     valid = validation.exclude_flagged_hotels(bookings, flagged).withColumn("check_in_year",
                                                                             check_in_year("srch_ci"))
