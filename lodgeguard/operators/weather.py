@@ -100,8 +100,11 @@ def with_weather(stays: DataFrame, readings: DataFrame, max_km: float = 500, che
     places and days against their bookings, so the search runs over distinct places and days.
     """
     dated = stays.withColumn("__day", calendar_date(check_in))
-    asked = dated.select(F.col("__day").alias("weather_date"), F.col("Latitude").alias("lat"), F.col("Longitude").alias("lng")).dropna().distinct()
-    near = nearest_places(stored(asked, "hotel_days"), stored(daily_temperatures(readings), "daily"), "weather_date", max_km)
+    daily = stored(daily_temperatures(readings).select("weather_date", "lat", "lng", "mean_tmpr_c"), "daily")
+    days = F.broadcast(daily.select("weather_date").distinct())
+    asked = (dated.select(F.col("__day").alias("weather_date"), F.col("Latitude").alias("lat"), F.col("Longitude").alias("lng")).dropna()
+             .join(days, "weather_date", "left_semi").distinct())
+    near = nearest_places(stored(asked, "hotel_days"), daily, "weather_date", max_km)
     near = near.select(F.col("weather_date").alias("__day"), F.col("lat").alias("Latitude"), F.col("lng").alias("Longitude"),
                        "distance_km", F.col("place.mean_tmpr_c").alias("avg_tmpr_c"))
     return dated.join(near, ["__day", "Latitude", "Longitude"], "left").select(*stays.columns, "distance_km", "avg_tmpr_c")

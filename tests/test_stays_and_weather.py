@@ -9,8 +9,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from lodgeguard.operators import occupancy, validation
-from lodgeguard.operators.places import nearest_places
+from lodgeguard.operators import occupancy, validation, weather
+from lodgeguard.operators.places import in_cube, in_cubes_near, nearest_places
 from lodgeguard.operators.weather import daily_temperatures, temperature_readings, with_weather
 from lodgeguard.plans import queries
 from lodgeguard.plans.booking_update import store_valid_bookings, update_valid_bookings
@@ -100,6 +100,26 @@ def test_weather_job_keeps_every_valid_booking(spark, data_root):
     assert [r["avg_tmpr_c"] for r in with_weather(hotels, readings).orderBy("srch_ci", "Latitude").collect()] == [None, None, 5.0, None]
 
 
+def test_weather_is_searched_only_on_days_with_readings(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(weather, "nearest_places", lambda points, *rest: asked.append(points) or nearest_places(points, *rest))
+    hotels = spark.createDataFrame([(f"2017-01-{day:02d}", 10.0, 20.0) for day in range(1, 21)], "srch_ci string, Latitude double, Longitude double")
+    readings = spark.sql("select 10.1D lat, 20D lng, date'2017-01-05' weather_date, 4D avg_tmpr_c")
+    found = with_weather(hotels, readings)
+    assert found.count() == 20 and [r["srch_ci"] for r in found.where("avg_tmpr_c = 4").collect()] == ["2017-01-05"]
+    assert [str(r["weather_date"]) for r in asked[0].collect()] == ["2017-01-05"]
+
+
+def test_points_stay_in_one_cube_and_meet_every_near_place_once(spark):
+    rng = random.Random(8)
+    points = [(i, rng.uniform(50, 51), rng.uniform(179.5, 180.5)) for i in range(60)]
+    there = spark.createDataFrame(points, "n int, lat double, lng double")
+    cells = in_cube(there, "lat", "lng", 20)
+    met = cells.join(in_cubes_near(there.withColumnRenamed("n", "m"), "lat", "lng", 20).drop("lat", "lng"), ["x", "y", "z"]).select("n", "m").collect()
+    near = {(a[0], c[0]) for a in points for c in points if kilometres(a[1:], c[1:]) <= 20}
+    assert cells.count() == len(points) and len(met) == len(set(met)) and near <= {tuple(r) for r in met} and len(near) > 200
+
+
 def test_weather_stream_in_batches_equals_one_pass(spark, data_root, scratch):
     """The topic arrives in files, some messages twice, and the stream is stopped and started again."""
     messages = spark.read.parquet(f"{data_root}/odd/weather_messages.parquet")
