op8_nearest_neighbours: scan candidates by matrix products while many are left

Symptom: The search took 1,575 Python CPU seconds per GB of vectors, four fifths of all its CPU time.
Evidence: On 51,282 vectors of 64 components (21 MB) a profile showed most of that time in copying out the numbers of single pairs after each block of columns, though 66% of the pairs were still candidates before the last block. 19% were then scored exactly, and each part was rotated again for every 256 queries.
Fix: Blocks of columns are read for all pairs at once by a matrix product until fewer than 5% are left, which are then picked out as before. The tests that abandon candidates are the same. Once all columns are read, the products found so far limit what is scored exactly, and a part is rotated once.
Effect: at 0.6 GB of input CPU 279 -> 204 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 119 -> 119 MB; at 6 GB of input CPU 8564 -> 2480 s, shuffle 6.27 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 127 -> 31 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 217 -> 190 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 119 -> 119 MB.

@@ -4,6 +4,7 @@ Vectors are dealt into inverted lists around centroids; a query probes the lists
 suit it best.  Within a list, vectors are rotated at random and read in blocks of columns.  After
 each block, a hypothesis test on the partial product tells what the final product may still
 become, and candidates that cannot reach the best ones found so far are abandoned.
+Blocks are read for all pairs at once until few candidates are left.
 Survivors are scored exactly.  Long lists and long query sets are cut into parts of bounded size.
 """
 
@@ -21,7 +22,11 @@ from lodgeguard.sources.intermediate import stored
 SAMPLE = 20_000
 # Vectors or queries that are held against each other in one piece, on average.
 PART = 2048
+# Queries that are held against a part at a time.
+QUERIES = 256
 COLUMNS = 16
+# Share of candidates left below which they are picked out one by one.
+FEW = 0.05
 # Standard deviations by which an abandoned candidate is out of reach.
 CONFIDENCE = 2.5
 
@@ -69,35 +74,65 @@ def _tails(x: np.ndarray) -> np.ndarray:
     return np.sqrt(np.cumsum((x * x)[:, ::-1], axis=1)[:, ::-1])
 
 
+def _in_reach(product: np.ndarray, floor: np.ndarray, seen: np.ndarray, unread: np.ndarray, read: int, width: int) -> np.ndarray:
+    """True for candidates whose product over ``read`` columns may still reach ``floor``.
+
+    Read and unread columns of a random rotation are two samples of the same cosine.  A candidate
+    goes when the cosine it would still need is too far above the one seen so far.
+    """
+    spread = CONFIDENCE * np.sqrt(1 / read + 1 / (width - read))
+    return product + (product / np.maximum(seen, 1e-12) + spread) * unread >= floor - 1e-9
+
+
 def best_of_part(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """(query id, vector id, score) of each query's ``k`` best vectors other than itself."""
-    turn, width = rotation(vectors.shape[1]), vectors.shape[1]
-    q, x = queries @ turn, vectors @ turn
-    q_tail, x_tail = _tails(q), _tails(x)
-    read = min(COLUMNS, width)
-    partial = q[:, :read] @ x[:, :read].T
-    partial[query_ids[:, None] == ids[None, :]] = -np.inf
+    turn = rotation(vectors.shape[1])
+    x = vectors @ turn
+    x_tail = _tails(x)
+    found = [_best_of_few(queries[i:i + QUERIES], query_ids[i:i + QUERIES], vectors, ids, k, turn, x, x_tail) for i in range(0, len(queries), QUERIES)]
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _best_of_few(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, turn: np.ndarray, x: np.ndarray,
+                 x_tail: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``best_of_part`` for at most ``QUERIES`` queries; ``x`` are the vectors rotated by ``turn``."""
+    q, width = queries @ turn, x.shape[1]
+    q_tail, read = _tails(q), min(COLUMNS, width)
+    product = q[:, :read] @ x[:, :read].T
+    alive = query_ids[:, None] != ids
     # The k-th best of a few promising candidates is a floor that the true k-th best cannot be below.
     few = min(2 * k, len(ids))
-    tried = np.argpartition(-partial, few - 1, axis=1)[:, :few]
+    lacking = -product
+    lacking[~alive] = np.inf
+    tried = np.argpartition(lacking, few - 1, axis=1)[:, :few]
     scores = np.einsum("qd,qcd->qc", queries, vectors[tried])
     scores[query_ids[:, None] == ids[tried]] = -np.inf
     floor = np.sort(scores, axis=1)[:, -k] if few >= k else np.full(len(q), -np.inf)
-    rows, columns = np.nonzero(partial > -np.inf)
-    product = partial[rows, columns]
+
+    def seen(tail: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(tail[:, 0]**2 - tail[:, read]**2, 0))
+    # While many candidates are left, a matrix product over all of them is cheaper than to pick them out.
+    while read < width and np.count_nonzero(alive) > FEW * alive.size:
+        alive &= _in_reach(product, floor[:, None], np.outer(seen(q_tail), seen(x_tail)), np.outer(q_tail[:, read], x_tail[:, read]), read, width)
+        end = min(read + COLUMNS, width)
+        product += q[:, read:end] @ x[:, read:end].T
+        read = end
+    if read == width and few >= k:
+        # Rotated and exact products differ by rounding only, so the k-th best is close to a floor as well.
+        product[~alive] = -np.inf
+        rounding = 1e-9 * np.maximum(1, q_tail[:, 0] * x_tail[:, 0].max())
+        floor = np.maximum(floor, np.partition(product, -k, axis=1)[:, -k] - rounding)
+        alive &= product >= floor[:, None] - 1e-9
+    rows, columns = np.nonzero(alive)
+    product = product[rows, columns]
     while read < width:
-        # Read and unread columns of a random rotation are two samples of the same cosine.  A candidate
-        # goes when the cosine it would still need is too far above the one seen so far.
-        unread = q_tail[rows, read] * x_tail[columns, read]
-        seen = np.sqrt((q_tail[rows, 0]**2 - q_tail[rows, read]**2) * (x_tail[columns, 0]**2 - x_tail[columns, read]**2))
-        spread = CONFIDENCE * np.sqrt(1 / read + 1 / (width - read))
-        alive = product + (product / np.maximum(seen, 1e-12) + spread) * unread >= floor[rows] - 1e-9
-        rows, columns, product = rows[alive], columns[alive], product[alive]
+        near = _in_reach(product, floor[rows], seen(q_tail)[rows] * seen(x_tail)[columns], q_tail[rows, read] * x_tail[columns, read], read, width)
+        rows, columns, product = rows[near], columns[near], product[near]
         end = min(read + COLUMNS, width)
         product = product + np.einsum("cd,cd->c", q[rows, read:end], x[columns, read:end])
         read = end
-    alive = product >= floor[rows] - 1e-9
-    rows, columns = rows[alive], columns[alive]
+    near = product >= floor[rows] - 1e-9
+    rows, columns = rows[near], columns[near]
     exact = np.einsum("cd,cd->c", queries[rows], vectors[columns])
     order = np.lexsort((ids[columns], -exact, rows))
     rows, columns, exact = rows[order], columns[order], exact[order]
@@ -162,8 +197,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
         if len(queries) and len(part):
             q, x = _matrix(queries["query"]), _matrix(part["vector"])
             q_ids, ids = queries["query_id"].to_numpy(), part["id"].to_numpy()
-            found = [best_of_part(q[i:i + 256], q_ids[i:i + 256], x, ids, k) for i in range(0, len(q), 256)]
-            out = [np.concatenate(column) for column in zip(*found)]
+            out = best_of_part(q, q_ids, x, ids, k)
         return pa.table([pa.array(c) for c in out], ["query_id", "id", "score"])
     found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

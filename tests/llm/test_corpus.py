@@ -199,6 +199,23 @@ def test_url_rules(spark):
     assert got == {0: ("example.net/en/", "allow"), 1: ("net/", "block"), 2: (None, "allow"), 3: (None, "allow"), 4: (None, "allow"), 5: ("example.com/de/", "block")}
 
 
+def test_vectors_are_found_alike_together_and_one_by_one(monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(6, 40))
+    vectors = np.concatenate([centres[rng.integers(6, size=700)] + rng.normal(scale=0.3, size=(700, 40)), np.ones((30, 40))])
+    ids = np.concatenate([np.arange(720), np.arange(10)])  # ten ids come twice
+    for width, held, k in ((40, 730, 10), (7, 730, 10), (40, 6, 10)):
+        found = []
+        for share in (0, 1, vector_search.FEW):
+            monkeypatch.setattr(vector_search, "FEW", share)
+            found.append(vector_search.best_of_part(vectors[:300, :width], ids[:300], vectors[:held, :width], ids[:held], k))
+        assert all(np.array_equal(a, b) for other in found[1:] for a, b in zip(found[0], other))
+        scores = vectors[:300, :width] @ vectors[:held, :width].T
+        scores[ids[:300, None] == ids[:held]] = -np.inf
+        best = {(q, round(s, 6)) for q, row in zip(ids, scores) for s in sorted(row)[-k:] if s > -np.inf}
+        assert len(best & {(q, round(s, 6)) for q, _, s in zip(*found[0])}) > 0.97 * len(best)
+
+
 def test_nearest_vectors_recall(spark):
     rng = random.Random(3)
     rows = [(i, [rng.gauss(i % 4 == d, 0.5) for d in range(32)]) for i in range(600)]
