@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeguard.functions.dates import calendar_date, idle_days
+from lodgeguard.functions.dates import calendar_date, idle_days, is_calendar_date
 
 HOTEL_KEY = "hotel_id"
 CHECK_IN = "srch_ci"
@@ -80,7 +80,7 @@ def in_band(idle_days: str | Column, min_gap: int, max_gap: int) -> Column:
 
 
 def with_check_in_gaps(bookings: DataFrame, steps: DataFrame | None = None, hotel_key: str = HOTEL_KEY,
-                       check_in: str = CHECK_IN, booking_id: str = BOOKING_ID) -> DataFrame:
+                       check_in: str = CHECK_IN, booking_id: str = BOOKING_ID, records: tuple[str, ...] = ()) -> DataFrame:
     """Every booking row with ``previous_check_in`` and ``idle_days`` appended.
 
     The check-in steps are merged back onto the bookings through one window
@@ -89,9 +89,15 @@ def with_check_in_gaps(bookings: DataFrame, steps: DataFrame | None = None, hote
     step's previous check-in and every other booking takes its own check-in.
     Groups hold only the copies of one booking, so hot hotels do not concentrate
     in one task, and the bookings are shuffled once.
+
+    ``records`` names columns of ``steps`` that hold records of the hotels, if it was
+    joined to these.  Each booking is then repeated for every record of its hotel, with
+    these columns appended, and bookings without any record are dropped.
     """
     steps = steps if steps is not None else check_in_steps(bookings, hotel_key, check_in, booking_id)
     columns = bookings.columns
+    if records:
+        return _with_gaps_and_records(bookings, steps, records, hotel_key, check_in, booking_id)
     is_step, step_prev = "__step", "__step_previous"
     step_rows = steps.select(hotel_key, check_in, F.col("first_id").alias(booking_id),
                              F.col("previous_check_in").alias(step_prev), F.lit(True).alias(is_step))
@@ -108,6 +114,25 @@ def with_check_in_gaps(bookings: DataFrame, steps: DataFrame | None = None, hote
             .withColumn("idle_days", idle_days(check_in, "previous_check_in")))
 
 
+def _with_gaps_and_records(bookings: DataFrame, steps: DataFrame, records: tuple[str, ...], hotel_key: str, check_in: str, booking_id: str) -> DataFrame:
+    """Bookings joined to the steps of their hotel and check-in, with the gaps and the columns ``records`` of these.
+
+    The window that finds the first booking of a step and the join go by the same
+    columns, so one shuffle of the bookings serves both.
+    """
+    # Unlike a null, a struct that holds one equals another, so bookings without a check-in find their step.
+    day, previous, gap, no_gap, first = "__check_in", "__previous", "__gap", "__no_gap", "__first"
+    known = steps.select(hotel_key, F.struct(check_in).alias(day), F.col("previous_check_in").alias(previous), F.col("idle_days").alias(gap),
+                         F.when(is_calendar_date(check_in), 0).alias(no_gap), *records)
+    order = Window.partitionBy(hotel_key, day).orderBy(F.col(booking_id).asc_nulls_last())
+    numbered = bookings.withColumn(day, F.struct(check_in)).drop(check_in).withColumn(first, F.row_number().over(order) == 1)
+    own = F.col(day)[check_in]
+    return (numbered.join(known, [hotel_key, day])
+            .select(*[own.alias(c) if c == check_in else c for c in bookings.columns],
+                    F.when(F.col(first), F.col(previous)).otherwise(own).alias("previous_check_in"),
+                    F.when(F.col(first), F.col(gap)).otherwise(F.col(no_gap)).alias("idle_days"), *records))
+
+
 def previous_check_in(bookings: DataFrame, hotel_key: str = HOTEL_KEY, check_in: str = CHECK_IN,
                       booking_id: str = BOOKING_ID) -> DataFrame:
     """Every booking row with the check-in of the row before it at the same hotel (null on the first)."""

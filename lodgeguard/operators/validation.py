@@ -99,7 +99,7 @@ def _hotel_side(hotels: DataFrame, hotel_key: str) -> DataFrame:
 
 
 def enrich_bookings(gapped: DataFrame, hotels: DataFrame, hotel_key: str = HOTEL_KEY) -> DataFrame:
-    """Inner join of bookings (with their gaps) to every record of their hotel.
+    """Inner join of bookings (with their gaps), or of check-in steps, to every record of their hotel.
 
     Unknown and null hotels give no row; a hotel published twice doubles its
     rows.  Columns: the booking columns in order, then the hotel fields.
@@ -110,8 +110,14 @@ def enrich_bookings(gapped: DataFrame, hotels: DataFrame, hotel_key: str = HOTEL
 
 def enriched_bookings(bookings: DataFrame, hotels: DataFrame, hotel_key: str = HOTEL_KEY,
                       check_in: str = CHECK_IN, booking_id: str = BOOKING_ID) -> DataFrame:
-    """Bookings with previous check-in and idle days, joined to every record of their hotel."""
-    return enrich_bookings(with_check_in_gaps(bookings, None, hotel_key, check_in, booking_id), hotels, hotel_key)
+    """Bookings with previous check-in and idle days, joined to every record of their hotel.
+
+    Records are joined to the check-in steps first, which are fewer and narrower
+    than bookings.  The bookings then meet both in one shuffle.
+    """
+    known = bookings.where(F.col(hotel_key).isNotNull())
+    steps = enrich_bookings(check_in_steps(known, hotel_key, check_in, booking_id), hotels, hotel_key)
+    return with_check_in_gaps(known, steps, hotel_key, check_in, booking_id, records=tuple(name for name, _ in HOTEL_FIELDS))
 
 
 def valid_enriched_bookings(bookings: DataFrame, hotels: DataFrame, min_gap: int = MIN_GAP, max_gap: int = MAX_GAP,

@@ -40,6 +40,18 @@ def test_gaps_match_the_plain_window(spark):
         assert multiset(gaps.with_check_in_gaps(books), cols) == multiset(gaps.with_check_in_gaps_plain(books), cols)
 
 
+def test_enriched_bookings_match_joining_each_booking(spark):
+    # Hotel 2 is published in two versions and hotel 3 twice alike; hotels 4 and 5 are unknown.
+    hotels = b.hotels(spark, [b.hotel(1), b.hotel(2), b.hotel(2, city="Port"), b.hotel(3), b.hotel(3), b.hotel(9)])
+    for seed in range(4):
+        rows = random_bookings(seed) + [(900 + i, text, None, 1) for i, text in enumerate(["", "", None, "2021-03-01"])]
+        books = b.bookings(spark, rows)
+        expected = validation.enrich_bookings(gaps.with_check_in_gaps_plain(books), hotels)
+        got = validation.enriched_bookings(books, hotels)
+        assert got.columns == expected.columns and multiset(got, got.columns) == multiset(expected, got.columns)
+    assert validation.enriched_bookings(b.bookings(spark, []), hotels).isEmpty()
+
+
 def test_flagging_matches_the_plain_window(spark):
     hotels = b.hotels(spark, [b.hotel(1), b.hotel(2), b.hotel(2), b.hotel(3), b.hotel(9)])
     for seed in range(4):

@@ -38,3 +38,14 @@ def test_reports_read_only_the_columns_they_need(spark, data_root, capsys):
 def test_topic_filter_reaches_the_scan(spark, data_root, capsys):
     text = plan_text(queries.weather_topic_offsets(spark, f"{data_root}/sf0.001"), capsys)
     assert re.search(r"PushedFilters: \[.*EqualTo\(topic,weather\)", text)
+
+
+def test_enriched_bookings_are_shuffled_once(spark, data_root, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more hotels than can be broadcast
+    try:
+        text = plan_text(queries.enriched_bookings(spark, f"{data_root}/sf0.001"), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", text)
+    assert sum("date_time" in columns for columns in shuffled) == 1
