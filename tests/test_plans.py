@@ -40,12 +40,8 @@ def test_topic_filter_reaches_the_scan(spark, data_root, capsys):
     assert re.search(r"PushedFilters: \[.*EqualTo\(topic,weather\)", text)
 
 
-def test_enriched_bookings_are_shuffled_once(spark, data_root, capsys):
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more hotels than can be broadcast
-    try:
-        text = plan_text(queries.enriched_bookings(spark, f"{data_root}/sf0.001"), capsys)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", text)
-    assert sum("date_time" in columns for columns in shuffled) == 1
+def test_enriched_bookings_of_one_hotel_and_date_are_spread(spark, data_root, capsys):
+    text = plan_text(queries.enriched_bookings(spark, f"{data_root}/sf0.001"), capsys)
+    windows = re.findall(r"\) Window\nInput \[\d+\]: \[(.*?)\]\nArguments: .*\], \[([^\[\]]*)\], \[[^\[\]]*\]\n", text)
+    keys = [re.sub(r"#\d+L?", "", by) for columns, by in windows if "date_time" in columns]
+    assert keys and all(by == "hotel_id, srch_ci, id" for by in keys), "no task may hold all bookings of a hotel and date"
